@@ -232,3 +232,53 @@ DEDUPED_REVIEW_IDS_SQL = """
 SELECT DISTINCT string_split(decode(value), chr(9))[3] AS review_id FROM review_messages
 WHERE value IS NOT NULL AND coalesce(string_split(decode(value), chr(9))[3], '') <> ''
 """
+
+
+def gold_in_bounded_batches(
+    spark: SparkSession, silver_folder: str, root: str, max_files_per_trigger: int = 1,
+):
+    """Run the gold stream over a silver folder, admitting at most ``max_files_per_trigger``
+    files per micro-batch, so the watermark advances between batches and emits groups as it
+    goes. Returns (gold folder, finished query)."""
+    return run_gold(spark, silver_folder, root, max_files_per_trigger=max_files_per_trigger)
+
+
+def late_row_report(spark: SparkSession, silver_folder: str, root: str,
+                    max_files_per_trigger: int = 1) -> DataFrame:
+    """Run gold in bounded micro-batches over ``silver_folder`` and account for every silver row.
+
+    A row is emitted (inside a finalized group), held (its group is newer than the final
+    watermark, so still in state), or dropped as late (it arrived after the watermark had
+    passed its time). Held rows are exactly those newer than the final watermark, since the
+    watermark never moves back; the dropped count is what remains.
+    """
+    gold_path, query = gold_in_bounded_batches(spark, silver_folder, root, max_files_per_trigger)
+    progress = query.lastProgress or {}
+    batches = int(progress.get("batchId", -1)) + 1
+    watermark = (progress.get("eventTime") or {}).get("watermark")
+    silver = spark.read.schema(schemas.SILVER_REVIEW).parquet(silver_folder)
+    gold = spark.read.schema(schemas.GOLD_FACT).parquet(gold_path)
+    wm = F.lit(watermark).cast("timestamp")
+    silver_rows = silver.select(F.count(F.lit(1))).scalar()
+    held = silver.where(F.col("review_timestamp") > wm).select(F.count(F.lit(1))).scalar()
+    emitted = gold.select(F.coalesce(F.sum("review_count"), F.lit(0))).scalar()
+    groups = gold.select(F.count(F.lit(1))).scalar()
+    return spark.range(1).select(
+        silver_rows.alias("silver_rows"), F.lit(batches).alias("micro_batches"),
+        wm.alias("final_watermark"), groups.alias("emitted_groups"),
+        emitted.cast("bigint").alias("emitted_reviews"), held.alias("held_reviews"),
+        (silver_rows - emitted - held).cast("bigint").alias("dropped_late"),
+    )
+
+
+def restart_silver(spark: SparkSession, bronze_folder: str, customers: DataFrame,
+                   silver_path: str, checkpoint: str) -> DataFrame:
+    """(Re)start the silver stream over a bronze folder with the customer table as it is now.
+
+    The static side is listed when the query starts, so after the customer table is replaced
+    a restart on the same checkpoint joins the bronze rows that arrive from then on with the
+    new customers, while rows already in silver stay as they were.
+    """
+    bronze = jobs.read_layer_stream(spark, bronze_folder, schemas.BRONZE_REVIEW)
+    jobs.silver_from_bronze(bronze, customers, silver_path, checkpoint)
+    return spark.read.parquet(silver_path).select(*schemas.SILVER_COLUMNS)
