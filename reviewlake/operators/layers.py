@@ -116,6 +116,23 @@ def gold_aggregate(silver: DataFrame, keys: list[str] | None = None) -> DataFram
     )
 
 
+def unit_facts(silver: DataFrame) -> DataFrame:
+    """Silver rows as one-row gold facts: each row is its own group, with its own measures.
+
+    Gold's measures are additive, so any report that sums review counts, rating sums and
+    rating counts over gold groups gives the same answer over these rows, without first
+    shuffling silver into the seven-attribute groups.
+    """
+    rating = F.col("star_rating").cast("bigint")
+    return silver.select(
+        *schemas.GOLD_KEYS,
+        F.col("star_rating").cast("double").alias("average_star_rating"),
+        F.lit(1).cast("bigint").alias("review_count"),
+        rating.alias("rating_sum"),
+        F.when(rating.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("rating_count"),
+    )
+
+
 def finalized(silver: DataFrame, delay_seconds: int = 10, column: str = "review_timestamp") -> DataFrame:
     """The rows an append-mode stream with this watermark delay has emitted.
 

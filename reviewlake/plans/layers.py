@@ -30,6 +30,12 @@ def finalized_gold(spark: SparkSession, d: str) -> DataFrame:
     return layers.gold_aggregate(layers.finalized(silver_rows(spark, d)))
 
 
+def finalized_facts(spark: SparkSession, d: str) -> DataFrame:
+    """Finalized silver rows as one-row facts, the input of the BI reports when the gold table
+    is not at hand: reports over them equal reports over the gold fact, one shuffle sooner."""
+    return layers.unit_facts(layers.finalized(silver_rows(spark, d)))
+
+
 def bronze_reviews_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the export into static bronze, stamped with one run time; a rerun replaces it."""
     out = run_folder(spark, "bronze_reviews_from_file") + "/bronze/reviews_static"
@@ -154,7 +160,7 @@ GROUP BY city, state, review_timestamp, date_of_birth, gender, helpful_votes, pu
 
 
 def report_reviews_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.reviews_by_year(finalized_gold(spark, tables_dir))
+    return marts.reviews_by_year(finalized_facts(spark, tables_dir))
 
 
 REVIEWS_BY_YEAR_SQL = f"""
@@ -164,7 +170,7 @@ FROM ({q.FINALIZED_SILVER_SQL}) GROUP BY 1
 
 
 def report_reviews_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.reviews_by_gender(finalized_gold(spark, tables_dir))
+    return marts.reviews_by_gender(finalized_facts(spark, tables_dir))
 
 
 REVIEWS_BY_GENDER_SQL = f"""
@@ -175,7 +181,7 @@ FROM ({q.FINALIZED_SILVER_SQL}) GROUP BY gender
 
 
 def report_rating_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.rating_by_state(finalized_gold(spark, tables_dir))
+    return marts.rating_by_state(finalized_facts(spark, tables_dir))
 
 
 RATING_BY_STATE_SQL = f"""
