@@ -36,7 +36,7 @@ def _text_stages(features: str, num_features: int):
     ]
 
 
-def rating_from_text(bronze: DataFrame, num_features: int = 1 << 18, max_iter: int = 50) -> DataFrame:
+def rating_from_text(bronze: DataFrame, num_features: int = 1 << 16, max_iter: int = 25) -> DataFrame:
     """Train a multinomial model of star rating from headline and body; score every review.
 
     Output: review_id, star_rating, predicted_rating, holdout (true for rows not trained on).
@@ -57,7 +57,7 @@ def rating_from_text(bronze: DataFrame, num_features: int = 1 << 18, max_iter: i
     )
 
 
-def helpful_from_text(bronze: DataFrame, num_features: int = 1 << 18, max_iter: int = 50) -> DataFrame:
+def helpful_from_text(bronze: DataFrame, num_features: int = 1 << 16, max_iter: int = 25) -> DataFrame:
     """Train a model of whether a review gets any helpful vote, from its text and rating.
 
     Output: review_id, helpful (observed, NULL when votes are unknown), probability of a vote,
