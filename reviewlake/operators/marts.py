@@ -123,3 +123,20 @@ def reconcile_gold(finalized_silver: DataFrame, gold: DataFrame) -> DataFrame:
         groups.alias("gold_groups"),
         (silver_n == F.coalesce(gold_n, F.lit(0))).alias("consistent"),
     )
+
+
+def star_join(fact: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """The fact joined to its three dimensions: the wide table BI tools query.
+
+    Left joins keep facts whose key is NULL. No hints: the date and product dimensions are
+    small and get broadcast by size, the customer dimension grows with the data and is
+    joined by shuffle when it is too large to broadcast.
+    """
+    c = customers.drop("review_count")
+    p = products.drop("review_count")
+    return (fact.join(c, "customer_id", "left")
+            .join(p, "product_id", "left")
+            .join(dates, "purchase_date", "left")
+            .select(*FACT_KEYS, "review_count", "rating_sum", "rating_count", "helpful_votes_sum",
+                    *schemas.CUSTOMER_ATTRIBUTES, "product_parent", "product_title", "product_category",
+                    "year", "quarter", "month", "day_of_month", "day_of_week"))

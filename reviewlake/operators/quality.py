@@ -227,3 +227,20 @@ def partition_progress(envelopes: DataFrame) -> DataFrame:
     return agg.withColumn(
         "gap_count", F.col("max_offset") - F.col("min_offset") + 1 - F.col("message_count")
     )
+
+
+def title_variants(bronze: DataFrame) -> DataFrame:
+    """Per product: distinct titles as written, distinct titles after folding case and
+    spaces, and the canonical title (the most frequent as written, ties to the smallest)."""
+    from reviewlake.functions.text import normalize_space_lower
+    from reviewlake.operators.ordering import top_k_per_group
+
+    per = (bronze.where(F.col("product_id").isNotNull() & F.col("product_title").isNotNull())
+           .groupBy("product_id", "product_title").agg(F.count(F.lit(1)).alias("_n")))
+    counts = per.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("title_variants"),
+        F.count_distinct(normalize_space_lower("product_title")).alias("normalized_variants"),
+    )
+    canonical = top_k_per_group(per, ["product_id"], [F.desc("_n"), F.asc("product_title")], 1).select(
+        "product_id", F.col("product_title").alias("canonical_title"))
+    return counts.join(canonical, "product_id")

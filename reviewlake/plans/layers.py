@@ -140,6 +140,13 @@ def fact_review_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_table(spark, f"{root}/fact_review")
 
 
+def star_joined_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review fact joined to its customer, product and date dimensions."""
+    silver = silver_rows(spark, tables_dir)
+    return marts.star_join(marts.fact_review(silver), marts.dim_customer(silver),
+                           marts.dim_product(silver), marts.dim_date(silver))
+
+
 FACT_REVIEW_SQL = f"""
 SELECT customer_id, product_id, purchase_date, review_timestamp, count(*)::BIGINT AS review_count,
        sum(star_rating)::BIGINT AS rating_sum, count(star_rating)::BIGINT AS rating_count,
@@ -300,3 +307,15 @@ SELECT (SELECT count(*) FROM review_messages)::BIGINT AS messages,
        (SELECT count(*) FROM bronze_reviews b WHERE b.verified_purchase = 'Y' AND NOT EXISTS
          (SELECT 1 FROM customer_file c WHERE c.customer_id = b.customer_id))::BIGINT AS dropped_unknown
 """
+
+
+STAR_JOINED_REVIEWS_SQL = f"""
+SELECT f.customer_id, f.product_id, f.purchase_date, f.review_timestamp, f.review_count, f.rating_sum,
+       f.rating_count, f.helpful_votes_sum, c.customer_name, c.gender, c.date_of_birth, c.city, c.state,
+       p.product_parent, p.product_title, p.product_category,
+       d.year, d.quarter, d.month, d.day_of_month, d.day_of_week
+FROM ({FACT_REVIEW_SQL}) f
+LEFT JOIN ({DIM_CUSTOMER_SQL}) c ON f.customer_id = c.customer_id
+LEFT JOIN ({DIM_PRODUCT_SQL}) p ON f.product_id = p.product_id
+LEFT JOIN ({DIM_DATE_SQL}) d ON f.purchase_date = d.purchase_date
+"""

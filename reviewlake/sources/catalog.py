@@ -79,3 +79,12 @@ def register_layers(spark: SparkSession, layer_root: str) -> list[str]:
         declare_external_table(spark, name, schema, f"{layer_root}/{folder}")
         names.append(name)
     return names
+
+
+def register_gold(spark: SparkSession, gold_path: str, fmt: str = "parquet",
+                  name: str = "gold.fact_review") -> str:
+    """Declare the gold fact as an external table in the ``gold`` namespace."""
+    namespace = name.split(".")[0]
+    create_namespace(spark, namespace)
+    declare_external_table(spark, name, schemas.GOLD_FACT, gold_path, fmt)
+    return name

@@ -45,6 +45,24 @@ def silver_from_bronze(
     return run_available(silver, checkpoint, path=silver_path)
 
 
+# Silver as SQL over two named views; over a streaming bronze view the result is a stream.
+SILVER_VIEW_SQL = """
+SELECT r.marketplace, r.customer_id, r.review_id, r.product_id, r.product_parent, r.product_title,
+       r.product_category, r.star_rating, r.helpful_votes, r.total_votes, r.vine, r.verified_purchase,
+       r.review_headline, r.review_body, r.purchase_date, r.review_timestamp,
+       c.customer_name, c.gender, c.date_of_birth, c.city, c.state
+FROM bronze_reviews_stream r INNER JOIN customers c ON r.customer_id = c.customer_id
+WHERE r.verified_purchase = 'Y'
+"""
+
+
+def silver_sql(spark: SparkSession, bronze: DataFrame, customers: DataFrame) -> DataFrame:
+    """Silver written as SQL over temporary views of the bronze stream and the customers."""
+    bronze.createOrReplaceTempView("bronze_reviews_stream")
+    customers.createOrReplaceTempView("customers")
+    return spark.sql(SILVER_VIEW_SQL)
+
+
 def gold_from_silver(
     silver: DataFrame, gold_path: str, checkpoint: str, fmt: str, delay: str = "10 seconds",
 ) -> StreamingQuery:

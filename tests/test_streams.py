@@ -91,3 +91,25 @@ def test_gold_requires_a_format(spark, scratch):
     silver = jobs.read_layer_stream(spark, scratch, schemas.SILVER_REVIEW)
     with pytest.raises(ValueError):
         jobs.gold_from_silver(silver, f"{scratch}/gold", f"{scratch}/ckpt", fmt=None)
+
+
+def test_silver_sql_on_stream_view_equals_dataframe_form(spark, odd, scratch):
+    from reviewlake.sources import tables
+    from reviewlake.streaming import jobs
+    from reviewlake.streaming.runner import run_available
+
+    stream = tables.load_stream(spark, odd, tables.BRONZE_REVIEWS)
+    customers = tables.load(spark, odd, tables.CUSTOMER_FILE)
+    sql_stream = jobs.silver_sql(spark, stream, customers)
+    assert sql_stream.isStreaming
+    run_available(sql_stream, f"{scratch}/ckpt", path=f"{scratch}/silver")
+    assert_matches_sql(spark.read.parquet(f"{scratch}/silver"), odd, ly.SILVER_ROWS_SQL)
+
+
+def test_gold_table_declaration(spark, sf001):
+    from reviewlake.sources import catalog
+
+    gold = st.gold_fact_review(spark, sf001)
+    path = gold.inputFiles()[0].rsplit("/", 1)[0]
+    name = catalog.register_gold(spark, path)
+    assert spark.table(name).count() == gold.count()
