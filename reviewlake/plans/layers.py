@@ -55,11 +55,16 @@ FROM review_file
 
 
 def bronze_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the customer export as strings into bronze customers, replacing earlier output."""
+    """Load the customer export as strings into bronze customers, replacing earlier output.
+
+    The layer is bucketed by customer id (one bucket per shuffle partition of the session), so
+    the silver join reads it without shuffling it.
+    """
     out = run_folder(spark, "bronze_customers") + "/bronze/customers"
     people = schemas.apply_schema(_customers(spark, tables_dir), schemas.CUSTOMER)
-    files.write_table(people, out, mode="overwrite")
-    return files.read_table(spark, out).select(*schemas.CUSTOMER_COLUMNS)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = catalog.write_bucketed(people, "bronze.customers_by_id", out, "customer_id", buckets)
+    return table.select(*schemas.CUSTOMER_COLUMNS)
 
 
 CUSTOMER_ROWS_SQL = (

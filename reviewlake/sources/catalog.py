@@ -88,3 +88,17 @@ def register_gold(spark: SparkSession, gold_path: str, fmt: str = "parquet",
     create_namespace(spark, namespace)
     declare_external_table(spark, name, schemas.GOLD_FACT, gold_path, fmt)
     return name
+
+
+def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Replace ``path`` with ``df`` hash-bucketed and sorted by ``key``, declared as ``name``.
+
+    A join on ``key`` against a bucketed table shuffles only the other side; a stream joined
+    with it each micro-batch moves only the batch, never the whole table.
+    """
+    namespace = name.split(".")[0] if "." in name else None
+    if namespace:
+        create_namespace(df.sparkSession, namespace)
+    (df.write.mode("overwrite").format("parquet").option("path", path)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+    return df.sparkSession.table(name)

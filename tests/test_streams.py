@@ -113,3 +113,24 @@ def test_gold_table_declaration(spark, sf001):
     path = gold.inputFiles()[0].rsplit("/", 1)[0]
     name = catalog.register_gold(spark, path)
     assert spark.table(name).count() == gold.count()
+
+
+def test_bucketed_customers_are_not_shuffled_by_the_silver_join(spark, sf001, scratch, capsys):
+    from reviewlake.operators import layers
+    from reviewlake.sources import catalog, tables
+
+    customers = tables.load(spark, sf001, tables.CUSTOMER_FILE)
+    table = catalog.write_bucketed(customers, "bronze.customers_test", f"{scratch}/c", "customer_id", 8)
+    bronze = tables.load(spark, sf001, tables.BRONZE_REVIEWS)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capsys.readouterr()
+        layers.to_silver(bronze, table).explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" in plan
+        assert_matches_sql(layers.to_silver(bronze, table), sf001, ly.SILVER_ROWS_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
