@@ -200,21 +200,26 @@ def redelivered(envelopes: DataFrame, sep: str = "\t") -> DataFrame:
 
 
 def layer_counts(envelopes: DataFrame, bronze: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row of counts from messages to silver, each a scalar subquery."""
-    v = verified(bronze)
-    ids = customers.select("customer_id")
-
-    def count(df: DataFrame) -> Column:
-        return df.select(F.count(F.lit(1))).scalar()
-
-    return envelopes.sparkSession.range(1).select(
-        count(envelopes).alias("messages"),
-        count(bronze).alias("bronze_rows"),
-        count(v).alias("verified_rows"),
-        count(v.join(ids, "customer_id")).alias("silver_rows"),
-        count(v.join(ids.where(F.col("customer_id").isNotNull()).distinct(), "customer_id", "left_anti"))
-        .alias("dropped_unknown"),
+    """One row of counts from messages to silver.
+
+    One pass over bronze: each review is joined to the number of customer rows with its id
+    (one row per id, so the join multiplies nothing), which gives the verified rows, the silver
+    rows they become and the verified rows that find no customer.
+    """
+    matches = (customers.where(F.col("customer_id").isNotNull())
+               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_m")))
+    flagged = bronze.select("customer_id", (F.col("verified_purchase") == F.lit("Y")).alias("_v"))
+    joined = flagged.join(matches, "customer_id", "left")
+    is_verified = F.coalesce(F.col("_v"), F.lit(False))
+    per_layer = joined.agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count(F.when(is_verified, F.lit(1))).alias("verified_rows"),
+        F.coalesce(F.sum(F.when(is_verified, F.col("_m"))), F.lit(0)).cast("bigint").alias("silver_rows"),
+        F.count(F.when(is_verified & F.col("_m").isNull(), F.lit(1))).alias("dropped_unknown"),
     )
+    messages = envelopes.select(F.count(F.lit(1))).scalar()
+    return per_layer.select(messages.alias("messages"), "bronze_rows", "verified_rows",
+                            "silver_rows", "dropped_unknown")
 
 
 def partition_progress(envelopes: DataFrame) -> DataFrame:

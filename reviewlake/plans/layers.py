@@ -221,14 +221,15 @@ SELECT (SELECT count(*) FROM fin)::BIGINT AS silver_reviews,
 
 
 def register_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the bronze and silver layers, declare their external tables in the ``bronze`` and
-    ``silver`` namespaces, and list each table's columns."""
+    """Declare the ``bronze`` and ``silver`` namespaces and external tables over the layer files:
+    bronze reviews and customers where they already are, silver where this job writes it.
+    Then list each table's columns."""
     root = run_folder(spark, "layers")
-    files.write_table(_bronze(spark, tables_dir), f"{root}/bronze/reviews")
-    files.write_table(schemas.apply_schema(_customers(spark, tables_dir), schemas.CUSTOMER),
-                      f"{root}/bronze/customers")
     files.write_table(silver_rows(spark, tables_dir), f"{root}/silver/reviews")
-    names = catalog.register_layers(spark, root)
+    names = catalog.register_layers(spark, root, locations={
+        "bronze.reviews": tables.table_path(tables_dir, tables.BRONZE_REVIEWS),
+        "bronze.customers": tables.table_path(tables_dir, tables.CUSTOMER_FILE),
+    })
     return catalog.table_columns(spark, names)
 
 

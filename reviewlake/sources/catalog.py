@@ -59,7 +59,7 @@ def table_columns(spark: SparkSession, qualified_names: list[str]) -> DataFrame:
     )
 
 
-# The layer tables: name, schema, and the folder under the layer root that holds its files.
+# The layer tables: name, schema, and the folder under a layer root that holds its files.
 LAYER_TABLES: list[tuple[str, T.StructType, str]] = [
     ("bronze.reviews", schemas.BRONZE_REVIEW, "bronze/reviews"),
     ("bronze.customers", schemas.CUSTOMER, "bronze/customers"),
@@ -67,16 +67,22 @@ LAYER_TABLES: list[tuple[str, T.StructType, str]] = [
 ]
 
 
-def register_layers(spark: SparkSession, layer_root: str) -> list[str]:
-    """Create the ``bronze`` and ``silver`` namespaces if absent and declare the layer tables.
+def register_layers(
+    spark: SparkSession, layer_root: str, locations: dict[str, str] | None = None,
+    catalog_root: str | None = None,
+) -> list[str]:
+    """Create the ``bronze`` and ``silver`` namespaces if absent and declare the layer tables
+    over their existing files: ``layer_root/<folder>`` unless ``locations`` names another path.
 
-    Idempotent: a second run replaces the same definitions with equal ones.
+    Idempotent: a second run replaces the same definitions with equal ones. Nothing is copied.
     """
+    locations = locations or {}
+    catalog_root = catalog_root or f"{layer_root}/_catalog"
     for ns in ("bronze", "silver"):
-        create_namespace(spark, ns, f"{layer_root}/_catalog/{ns}.db")
+        create_namespace(spark, ns, f"{catalog_root}/{ns}.db")
     names = []
     for name, schema, folder in LAYER_TABLES:
-        declare_external_table(spark, name, schema, f"{layer_root}/{folder}")
+        declare_external_table(spark, name, schema, locations.get(name, f"{layer_root}/{folder}"))
         names.append(name)
     return names
 
