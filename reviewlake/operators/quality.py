@@ -249,3 +249,21 @@ def title_variants(bronze: DataFrame) -> DataFrame:
     canonical = top_k_per_group(per, ["product_id"], [F.desc("_n"), F.asc("product_title")], 1).select(
         "product_id", F.col("product_title").alias("canonical_title"))
     return counts.join(canonical, "product_id")
+
+
+def reloaded_batches(bronze: DataFrame) -> DataFrame:
+    """Per ingest batch (one ``review_timestamp``): rows, and rows that repeat a review id first
+    ingested by an earlier batch, the mark of a batch loaded again after a restart.
+
+    The first ingestion per review id is a partial aggregate; joining it back is a join on a
+    key with one row per review id.
+    """
+    first = (bronze.where(F.col("review_id").isNotNull())
+             .groupBy("review_id").agg(F.min("review_timestamp").alias("_first")))
+    tagged = bronze.select("review_id", "review_timestamp").join(first, "review_id", "left")
+    again = F.col("review_timestamp") > F.col("_first")
+    agg = tagged.groupBy("review_timestamp").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count(F.when(again, F.lit(1))).alias("repeated_rows"),
+    )
+    return agg.withColumn("repeated_share", F.col("repeated_rows") / F.col("row_count"))

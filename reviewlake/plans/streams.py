@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.sources import files, tables, topic
+from reviewlake.sources import tables, topic
 from reviewlake.streaming import jobs
 from reviewlake.streaming.upsert import serving_view
 from reviewlake.workspace import run_folder
@@ -128,10 +128,6 @@ def partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving_view(spark, f"{root}/serving", ["topic", "partition"], jobs.PARTITION_PROGRESS_COLUMNS)
 
 
-def write_layer(df: DataFrame, path: str) -> None:
-    files.write_table(df, path, mode="overwrite")
-
-
 def _parsed_topic_sql(event_time: str | None) -> str:
     from reviewlake.plans import sqltext as q
 
