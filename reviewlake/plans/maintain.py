@@ -7,7 +7,6 @@ same version replaces only its own folder. Readers take the highest version.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +14,9 @@ from reviewlake.operators.marts import merge_latest
 from reviewlake.sources import files
 
 
-NO_SNAPSHOT = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
-
-
 def current_version(spark: SparkSession, root: str) -> int | None:
     """The highest committed snapshot version under ``root``, or None before the first."""
-    try:
-        return spark.read.parquet(root).select(F.max("version")).first()[0]
-    except AnalysisException as exc:
-        if exc.getCondition() in NO_SNAPSHOT:
-            return None
-        raise
+    return files.highest_partition_value(spark, root, "version")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:

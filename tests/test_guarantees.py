@@ -98,3 +98,19 @@ SETTING_CASES = [
 @pytest.mark.parametrize("job,sql", SETTING_CASES, ids=[c[0].__name__ for c in SETTING_CASES])
 def test_results_do_not_depend_on_ansi_mode_or_zone(spark, odd, lenient_zone, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_compaction_keeps_the_view(spark, sf001, scratch):
+    from reviewlake.streaming.upsert import compact
+
+    bronze = tables.load(spark, sf001, tables.BRONZE_REVIEWS)
+    first, second = bronze.randomSplit([0.5, 0.5], seed=5)
+    first.write.mode("append").parquet(f"{scratch}/bronze")
+    stream = jobs.read_layer_stream(spark, f"{scratch}/bronze", schemas.BRONZE_REVIEW)
+    jobs.running_product_ratings(stream, f"{scratch}/serving", f"{scratch}/ck")
+    assert compact(spark, f"{scratch}/serving", ["product_id"], jobs.RUNNING_RATING_COLUMNS) == 0
+    second.write.mode("append").parquet(f"{scratch}/bronze")
+    stream = jobs.read_layer_stream(spark, f"{scratch}/bronze", schemas.BRONZE_REVIEW)
+    jobs.running_product_ratings(stream, f"{scratch}/serving", f"{scratch}/ck")
+    got = serving_view(spark, f"{scratch}/serving", ["product_id"], jobs.RUNNING_RATING_COLUMNS)
+    assert_matches_sql(got, sf001, st.RUNNING_PRODUCT_RATINGS_SQL)
