@@ -8,7 +8,6 @@ same version replaces only its own folder. Readers take the highest version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlake.operators.marts import merge_latest
 from reviewlake.sources import files
