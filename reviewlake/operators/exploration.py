@@ -98,35 +98,47 @@ def stamp_formatted(export: DataFrame, pattern: str = "dd/MM/yyyy hh:mm a") -> D
     )
 
 
-# Candidate types in the order they are tried, each with its parser.
-INFERENCE_ORDER = [
-    ("int", whole_int),
-    ("bigint", whole_long),
-    ("double", decimal_number),
-    ("date", ymd_date),
-]
+# Candidate types in the order they are tried. Whole numbers in 32-bit range also parse as
+# 64-bit numbers and as decimals, so those three form a chain; dates stand apart.
+TYPE_RANKS = ["int", "bigint", "double", "date", "string"]
+
+
+def _value_rank(c: str):
+    """The narrowest type a value parses as, as its index in TYPE_RANKS (NULL for NULL).
+
+    ``CASE`` stops at the first match, so most values cost one or two parses.
+    """
+    v = F.col(c)
+    return (F.when(v.isNull(), F.lit(None))
+            .when(whole_int(v).isNotNull(), F.lit(0))
+            .when(whole_long(v).isNotNull(), F.lit(1))
+            .when(decimal_number(v).isNotNull(), F.lit(2))
+            .when(ymd_date(v).isNotNull(), F.lit(3))
+            .otherwise(F.lit(4)))
 
 
 def infer_types(export: DataFrame) -> DataFrame:
     """Infer each column's type from its text in one pass over the data.
 
     A column takes the first of int, bigint, double, date that every non-null value parses as,
-    else string; an all-null column is string. One aggregate row holds every verdict, and
-    ``stack`` turns it into one row per column.
+    else string; an all-null column is string. Each value is ranked once; per column only the
+    lowest and highest rank are kept: if the highest is at most double it names the type
+    (int is inside bigint is inside double); a column of dates only is date; anything else is
+    string. ``stack`` turns the one aggregate row into one row per column.
     """
     aggs = []
     for c in export.columns:
-        aggs.append(F.count(c).alias(f"{c}__n"))
-        for tname, parse in INFERENCE_ORDER:
-            ok = F.col(c).isNull() | parse(c).isNotNull()
-            aggs.append(F.bool_and(ok).alias(f"{c}__{tname}"))
+        rank = _value_rank(c)
+        aggs += [F.min(rank).alias(f"{c}__lo"), F.max(rank).alias(f"{c}__hi")]
     verdicts = export.agg(*aggs)
+    names = F.array(*[F.lit(t) for t in TYPE_RANKS])
     per_column = []
     for c in export.columns:
-        chosen = F.lit("string")
-        for tname, _ in reversed(INFERENCE_ORDER):
-            chosen = F.when(F.col(f"`{c}__{tname}`"), F.lit(tname)).otherwise(chosen)
-        chosen = F.when(F.col(f"`{c}__n`") > 0, chosen).otherwise(F.lit("string"))
+        lo, hi = F.col(f"`{c}__lo`"), F.col(f"`{c}__hi`")
+        chosen = (F.when(hi.isNull(), F.lit("string"))
+                  .when(hi <= 2, F.element_at(names, (hi + 1).cast("int")))
+                  .when((lo == 3) & (hi == 3), F.lit("date"))
+                  .otherwise(F.lit("string")))
         per_column.append(F.struct(F.lit(c).alias("column_name"), chosen.alias("inferred_type")))
     return verdicts.select(F.inline(F.array(*per_column)))
 
