@@ -72,7 +72,7 @@ TOPIC_ENVELOPE = T.StructType([
     T.StructField("timestamp", T.TimestampType(), True),
     T.StructField("timestampType", T.IntegerType(), True),
 ])
-# Gold fact: seven grouping attributes, the reference's average, and additive measures.
+# Gold fact: seven grouping attributes, the average rating, and additive measures.
 GOLD_FACT = T.StructType([
     T.StructField("city", T.StringType(), True),
     T.StructField("state", T.StringType(), True),
