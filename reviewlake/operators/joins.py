@@ -1,0 +1,49 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+Adaptive execution splits skewed partitions of batch joins at run time, but streaming
+micro-batches are planned without it. ``salted_join`` spreads the rows of known hot keys over
+``spread`` salt values and replicates the other side's rows of those keys once per salt, so a
+key holding a third of the rows lands in ``spread`` tasks instead of one. Rows of all other
+keys carry salt 0 and join as usual. The result equals the plain equi-join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of the rows with a non-null key.
+
+    At most ``1 / share`` keys can qualify, so the result is small enough to broadcast.
+    """
+    rows = df.where(F.col(key).isNotNull()).select(key)
+    total = rows.select(F.count(F.lit(1))).scalar()
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= total * F.lit(share)).select(key)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, spread: int = 16,
+    how: str = "inner", salt_from: list[str] | None = None,
+) -> DataFrame:
+    """Equi-join ``left`` and ``right`` on ``key``, spreading hot keys over ``spread`` tasks.
+
+    ``hot`` lists the hot keys (at most a few hundred; it is broadcast). The salt of a hot
+    left row is a hash of ``salt_from`` columns (default: all of its columns), so a recomputed
+    task assigns the same salt. ``how`` is 'inner' or 'left'.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    flags = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    cols = salt_from or left.columns
+    left_hot = left.join(flags, key, "left")
+    salt: Column = F.when(
+        F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(spread))
+    ).otherwise(F.lit(0))
+    left_salted = left_hot.withColumn("_salt", salt.cast("int")).drop("_hot")
+    right_hot = right.join(flags, key, "left")
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    right_salted = right_hot.withColumn("_salt", F.explode(salts)).drop("_hot")
+    return left_salted.join(right_salted, [key, "_salt"], how).drop("_salt")

@@ -74,6 +74,7 @@ def verified(df: DataFrame) -> DataFrame:
 
 def to_silver(
     bronze: DataFrame, customers: DataFrame, how: str = "inner", verified_only: bool = True,
+    hot_customers: DataFrame | None = None, spread: int = 16,
 ) -> DataFrame:
     """Enrich bronze reviews with the five customer attributes.
 
@@ -83,11 +84,20 @@ def to_silver(
 
     No strategy hint: the customer table grows with the data, so Spark broadcasts it only when
     its measured size is below the broadcast threshold and otherwise shuffles both sides; with
-    adaptive execution, a hot customer's partition is split at run time.
+    adaptive execution, a hot customer's partition is split at run time. Streaming
+    micro-batches are planned without adaptive execution: pass ``hot_customers`` (for example
+    ``joins.hot_keys`` over the bronze rows already landed) to spread those customers' reviews
+    over ``spread`` tasks with a salted join.
     """
     reviews = verified(bronze) if verified_only else bronze
     people = customers.select(*schemas.CUSTOMER_COLUMNS)
-    joined = reviews.join(people, on="customer_id", how=how)
+    if hot_customers is not None:
+        from reviewlake.operators.joins import salted_join
+
+        joined = salted_join(reviews, people, "customer_id", hot_customers, spread, how,
+                             salt_from=["review_id", "review_timestamp", "product_id"])
+    else:
+        joined = reviews.join(people, on="customer_id", how=how)
     return joined.select(*schemas.SILVER_COLUMNS)
 
 

@@ -1,0 +1,33 @@
+import pytest
+from pyspark.sql import functions as F
+
+from reviewlake.operators import layers
+from reviewlake.operators.joins import hot_keys, salted_join
+from reviewlake.plans import layers as ly
+from tests.compare import assert_matches_sql, rows_of
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_salted_silver_equals_plain_silver(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    bronze = spark.read.parquet(f"{tables_dir}/bronze_reviews.parquet")
+    customers = spark.read.parquet(f"{tables_dir}/customer_file.parquet")
+    hot = hot_keys(bronze, "customer_id", 0.01)
+    assert 0 < hot.count() <= 100
+    got = layers.to_silver(bronze, customers, hot_customers=hot, spread=8)
+    assert_matches_sql(got, tables_dir, ly.SILVER_ROWS_SQL)
+    left = layers.to_silver(bronze, customers, how="left", verified_only=False, hot_customers=hot)
+    assert_matches_sql(left, tables_dir, ly.SILVER_LEFT_SQL)
+
+
+def test_hot_key_rows_spread_over_salts(spark):
+    # Made-up rows: key "a" holds 90% of the left side and is listed twice on the right.
+    left = spark.createDataFrame([("a", i) for i in range(900)] + [("b", i) for i in range(100)],
+                                 "k string, v int")
+    right = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z"), ("c", "w")], "k string, attr string")
+    hot = hot_keys(left, "k", 0.5)
+    joined = salted_join(left, right, "k", hot, spread=8)
+    assert rows_of(joined) == rows_of(left.join(right, "k"))
+    salts = (left.join(F.broadcast(hot.withColumn("h", F.lit(1))), "k")
+             .select(F.pmod(F.xxhash64("k", "v"), F.lit(8)).alias("s")).distinct().count())
+    assert salts == 8
