@@ -55,3 +55,14 @@ def run_available(df: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
     if error is not None:
         raise error
     return query
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB on each executor's local disk instead of the JVM heap,
+    for stateful queries whose state outgrows memory (deduplication over long watermarks,
+    sessions of many keys). Set it before a query first starts; its checkpoint records the
+    provider."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

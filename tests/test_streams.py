@@ -134,3 +134,19 @@ def test_bucketed_customers_are_not_shuffled_by_the_silver_join(spark, sf001, sc
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_dedup_with_rocksdb_state(spark, odd, scratch):
+    from reviewlake.sources import topic
+    from reviewlake.streaming import jobs
+    from reviewlake.streaming.runner import use_rocksdb_state
+
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    use_rocksdb_state(spark)
+    try:
+        stream = topic.read_topic_folder_stream(spark, odd, "review_messages.parquet")
+        jobs.dedup_reviews(stream, f"{scratch}/out", f"{scratch}/ck")
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+    _, expected = sql_rows(odd, st.DEDUPED_REVIEW_IDS_SQL)
+    assert rows_of(spark.read.parquet(f"{scratch}/out").select("review_id")) == expected
