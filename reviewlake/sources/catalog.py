@@ -20,8 +20,13 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
+    """Create a namespace if absent. Its folder defaults to one under the shared checkpoint
+    root, never the session's working directory."""
+    if location is None:
+        from reviewlake.workspace import checkpoint_root
+
+        location = f"{checkpoint_root(spark)}/reviewlake/_catalog/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
 
 
 def drop_table(spark: SparkSession, qualified_name: str) -> None:

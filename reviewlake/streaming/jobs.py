@@ -116,13 +116,19 @@ def category_counts_sliding(
     return run_available(out, checkpoint, path=out_path)
 
 
+# Merge sessions inside each partition before the shuffle: a pre-aggregation, so a key that
+# sends a large share of the messages reaches its task as a few partial sessions, not as rows.
+LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def reviewer_sessions(
     envelopes: DataFrame, out_path: str, checkpoint: str, gap: str = "30 minutes",
     delay: str = "1 hour",
 ) -> StreamingQuery:
     """Activity sessions per message key: messages closer than ``gap`` in producer time share a
     session, which ends ``gap`` after its last message. State holds one open session per key,
-    not the key's messages."""
+    not the key's messages. Sessions are merged within each partition before the shuffle (the
+    setting is captured when the query starts and restored afterwards)."""
     keyed = envelopes.where(F.col("key").isNotNull()).select(
         utf8("key").alias("customer_id"), "timestamp"
     )
@@ -131,7 +137,16 @@ def reviewer_sessions(
            .agg(F.count(F.lit(1)).alias("message_count")))
     out = agg.select("customer_id", F.col("s.start").alias("session_start"),
                      F.col("s.end").alias("session_end"), "message_count")
-    return run_available(out, checkpoint, path=out_path)
+    spark = envelopes.sparkSession
+    previous = spark.conf.get(LOCAL_SESSION_MERGE, None)
+    spark.conf.set(LOCAL_SESSION_MERGE, "true")
+    try:
+        return run_available(out, checkpoint, path=out_path)
+    finally:
+        if previous is None:
+            spark.conf.unset(LOCAL_SESSION_MERGE)
+        else:
+            spark.conf.set(LOCAL_SESSION_MERGE, previous)
 
 
 def dedup_reviews(
