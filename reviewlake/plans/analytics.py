@@ -228,6 +228,20 @@ def co_reviewed_product_groups(spark: SparkSession, tables_dir: str) -> DataFram
     return graph.product_components(_bronze(spark, tables_dir))
 
 
+# Reachability by recursion: every product reaches the products its reviewers also reviewed.
+# Quadratic in a component's size, so it suits checks on small tables only.
+PRODUCT_COMPONENTS_SQL = """
+WITH RECURSIVE cp AS (SELECT DISTINCT customer_id AS c, product_id AS p FROM bronze_reviews
+                      WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+     nodes AS (SELECT DISTINCT product_id AS p FROM bronze_reviews WHERE product_id IS NOT NULL),
+     e AS (SELECT DISTINCT a.p AS x, b.p AS y FROM cp a JOIN cp b ON a.c = b.c AND a.p <> b.p),
+     reach(p, r) AS (SELECT p, p FROM nodes
+                     UNION SELECT reach.p, e.y FROM reach JOIN e ON reach.r = e.x)
+SELECT p AS product_id, min(r) AS component_id, count(DISTINCT r)::BIGINT AS component_size
+FROM reach GROUP BY p
+"""
+
+
 def product_pair_co_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.co_reviewed_pairs(_bronze(spark, tables_dir), min_shared=3, max_products=500)
 
