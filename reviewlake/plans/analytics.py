@@ -18,6 +18,7 @@ VERIFIED = "SELECT * FROM bronze_reviews WHERE verified_purchase = 'Y'"
 
 
 def product_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product over verified reviews: count, average rating and five-star share."""
     return ratings.product_summary(_bronze(spark, tables_dir))
 
 
@@ -31,6 +32,7 @@ FROM ({VERIFIED}) WHERE product_id IS NOT NULL GROUP BY product_id
 
 
 def rating_distribution_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per category and star rating, and their share of the category."""
     return ratings.rating_distribution(_bronze(spark, tables_dir))
 
 
@@ -42,6 +44,7 @@ FROM bronze_reviews GROUP BY product_category, star_rating
 
 
 def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most-reviewed products of each category."""
     return ratings.top_products_per_category(_bronze(spark, tables_dir), 5)
 
 
@@ -56,6 +59,7 @@ WHERE rank <= 5
 
 
 def top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 customers with the most reviews, with average rating and purchase span."""
     return ratings.top_reviewers(_bronze(spark, tables_dir), 100)
 
 
@@ -68,6 +72,7 @@ ORDER BY review_count DESC, customer_id ASC LIMIT 100
 
 
 def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Helpful and total votes per star rating, and their ratio."""
     return ratings.helpfulness_by_rating(_bronze(spark, tables_dir))
 
 
@@ -82,6 +87,7 @@ GROUP BY star_rating
 
 
 def vine_vs_verified_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and average rating per vine flag and purchase flag."""
     return ratings.vine_vs_verified(_bronze(spark, tables_dir))
 
 
@@ -92,6 +98,7 @@ FROM bronze_reviews GROUP BY vine, verified_purchase
 
 
 def monthly_review_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified reviews and average rating per category and purchase month, with the change from the previous month."""
     return ratings.monthly_trend(_bronze(spark, tables_dir))
 
 
@@ -107,6 +114,7 @@ FROM (SELECT product_category, date_trunc('month', purchase_date)::DATE AS month
 
 
 def product_rolling_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and purchase date, the rating count and average over the trailing 30 days."""
     return ratings.rolling_rating(_bronze(spark, tables_dir), 30)
 
 
@@ -122,6 +130,7 @@ GROUP BY k.product_id, k.purchase_date
 
 
 def review_length_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body length in characters and words per star rating."""
     return ratings.review_length_by_rating(_bronze(spark, tables_dir))
 
 
@@ -134,6 +143,7 @@ FROM bronze_reviews WHERE star_rating IS NOT NULL AND review_body IS NOT NULL GR
 
 
 def top_review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 200 most frequent words of positive and of negative reviews."""
     return textual.top_words(_bronze(spark, tables_dir), 200)
 
 
@@ -152,6 +162,7 @@ WHERE rank <= 200
 
 
 def rating_by_state_gender_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating per state and gender, with state subtotals and a grand total."""
     return ratings.state_gender_rollup(silver_rows(spark, tables_dir))
 
 
@@ -163,6 +174,7 @@ FROM ({q.SILVER_ROWS_SQL}) GROUP BY ROLLUP (state, gender)
 
 
 def rating_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average rating per customer age band at purchase time."""
     return ratings.rating_by_age_band(silver_rows(spark, tables_dir))
 
 
@@ -184,14 +196,17 @@ FROM a GROUP BY 1
 
 
 def approx_reviewers_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per category, from a HyperLogLog++ sketch."""
     return sketches.approx_reviewers(_bronze(spark, tables_dir))
 
 
 def approx_vote_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of helpful votes per category."""
     return sketches.vote_quantiles(_bronze(spark, tables_dir))
 
 
 def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least 1% of the reviews, with their counts."""
     return sketches.heavy_hitters(_bronze(spark, tables_dir), 0.01)
 
 
@@ -203,10 +218,12 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM bronze_reviews WHERE product_id
 
 
 def clean_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review bodies as plain text: break tags as newlines, character references decoded."""
     return textual.clean_bodies(_bronze(spark, tables_dir))
 
 
 def duplicate_review_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review bodies posted under several review ids, after folding case and spaces."""
     return textual.duplicate_bodies(_bronze(spark, tables_dir))
 
 
@@ -221,10 +238,12 @@ FROM n WHERE length(normalized_body) >= 20 GROUP BY normalized_body HAVING count
 
 
 def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of reviews whose bodies are exact or near copies, with their similarity."""
     return textual.near_duplicates(_bronze(spark, tables_dir))
 
 
 def co_reviewed_product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of products linked by shared reviewers, with each group's size."""
     return graph.product_components(_bronze(spark, tables_dir))
 
 
@@ -243,6 +262,7 @@ FROM reach GROUP BY p
 
 
 def product_pair_co_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs reviewed by at least three of the same customers."""
     return graph.co_reviewed_pairs(_bronze(spark, tables_dir), min_shared=3, max_products=500)
 
 
@@ -258,12 +278,15 @@ GROUP BY 1, 2 HAVING count(*) >= 3
 
 
 def rating_from_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A model of star rating from headline and body, with every review scored."""
     return models.rating_from_text(_bronze(spark, tables_dir))
 
 
 def helpful_review_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A model of whether a review gets helpful votes, from its text and rating, with every review scored."""
     return models.helpful_from_text(_bronze(spark, tables_dir))
 
 
 def customer_product_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer and per-product rating offsets around the mean, fit by alternating updates."""
     return bias.fit_offsets(_bronze(spark, tables_dir))

@@ -30,6 +30,7 @@ def preview_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_common_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent product category of the export, and its count."""
     return ex.most_common(_export(spark, tables_dir), "product_category")
 
 
@@ -41,6 +42,7 @@ ORDER BY review_count DESC, product_category ASC LIMIT 1
 
 
 def most_helpful_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review with the most helpful votes: id, title and votes."""
     return ex.most_helpful(_export(spark, tables_dir))
 
 
@@ -69,6 +71,7 @@ ORDER BY votes DESC NULLS LAST, review_id ASC NULLS LAST LIMIT 10
 
 
 def count_five_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of export rows rated five stars."""
     return ex.count_rating(_export(spark, tables_dir), 5)
 
 
@@ -79,6 +82,7 @@ WHERE {q.whole_int('star_rating')} = 5
 
 
 def numeric_review_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating and vote counts of every export row, read as whole numbers."""
     return ex.numeric_columns(_export(spark, tables_dir))
 
 
@@ -89,6 +93,7 @@ SELECT {q.whole_int('star_rating')} AS star_rating, {q.whole_int('helpful_votes'
 
 
 def busiest_purchase_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readable purchase date with the most export rows, and its count."""
     return ex.busiest_date(_export(spark, tables_dir))
 
 
@@ -100,6 +105,7 @@ GROUP BY 1 ORDER BY purchase_count DESC, purchase_date ASC LIMIT 1
 
 
 def count_by_purchase_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export rows per purchase date, with one group for missing or unreadable dates."""
     return ex.count_by_date(_export(spark, tables_dir))
 
 
@@ -110,6 +116,7 @@ FROM review_file GROUP BY 1
 
 
 def votes_by_product_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title: reviews with readable helpful votes, and the sum of those votes."""
     return ex.votes_by_title(_export(spark, tables_dir))
 
 
@@ -121,10 +128,12 @@ FROM review_file GROUP BY product_title
 
 
 def stamp_reviews_formatted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every title with the run's clock as dd/MM/yyyy hh:mm AM/PM."""
     return ex.stamp_formatted(_export(spark, tables_dir))
 
 
 def infer_review_file_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type each export column's text supports: int, bigint, double, date or string."""
     return ex.infer_types(_export(spark, tables_dir))
 
 
@@ -146,6 +155,7 @@ INFERRED_EXPORT_TYPES_SQL = "\nUNION ALL\n".join(
 
 
 def review_category_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export rows in either of two categories."""
     return ex.in_categories(_export(spark, tables_dir), "Digital_Video_Games", "Toys")
 
 
@@ -156,6 +166,7 @@ WHERE product_category = 'Digital_Video_Games' OR product_category = 'Toys'
 
 
 def category_of_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category of each distinct export row; categories repeat by design."""
     return ex.category_of_distinct_rows(_export(spark, tables_dir))
 
 
@@ -165,6 +176,7 @@ CATEGORY_OF_DISTINCT_ROWS_SQL = (
 
 
 def distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reviewer id of the export once, with its row count."""
     return ex.distinct_reviewers(_export(spark, tables_dir))
 
 
@@ -175,6 +187,7 @@ WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 
 def highest_parent_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest product parent compared as text and as a number."""
     return ex.highest_parent(_export(spark, tables_dir))
 
 
@@ -195,6 +208,7 @@ EXPORT_ROWS_SQL = f"SELECT {q.REVIEW_TEXT_COLUMNS} FROM review_file"
 
 
 def titles_by_purchase_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles numbered in purchase-date order."""
     return ex.titles_by_date(_export(spark, tables_dir))
 
 

@@ -106,6 +106,7 @@ WHERE rn = 1
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension: parent, latest title and category of each product in silver."""
     return marts.dim_product(silver_rows(spark, tables_dir))
 
 
@@ -120,6 +121,7 @@ WHERE rn = 1
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase-date dimension: each date in silver with its calendar parts."""
     return marts.dim_date(silver_rows(spark, tables_dir))
 
 
@@ -171,6 +173,7 @@ GROUP BY city, state, review_timestamp, date_of_birth, gender, helpful_votes, pu
 
 
 def report_reviews_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar-chart data: finalized reviews per purchase year."""
     return marts.reviews_by_year(finalized_facts(spark, tables_dir))
 
 
@@ -181,6 +184,7 @@ FROM ({q.FINALIZED_SILVER_SQL}) GROUP BY 1
 
 
 def report_reviews_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pie-chart data: finalized reviews per gender and their share."""
     return marts.reviews_by_gender(finalized_facts(spark, tables_dir))
 
 
@@ -192,6 +196,7 @@ FROM ({q.FINALIZED_SILVER_SQL}) GROUP BY gender
 
 
 def report_rating_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map data: average rating of finalized reviews per state, coded US- plus the state."""
     return marts.rating_by_state(finalized_facts(spark, tables_dir))
 
 
@@ -265,6 +270,7 @@ RAW_TOPIC_FIELDS_SQL = "SELECT " + ", ".join(
 
 
 def topic_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of the topic with its key and value as text."""
     return topic.inspect(tables.load(spark, tables_dir, tables.REVIEW_MESSAGES))
 
 
@@ -297,6 +303,7 @@ def synthesize_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_row_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message, bronze, verified and silver counts, and verified reviews with no customer."""
     from reviewlake.operators.quality import layer_counts
 
     return layer_counts(tables.load(spark, tables_dir, tables.REVIEW_MESSAGES),

@@ -77,6 +77,7 @@ def gold_fact_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_helpful_votes_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total helpful votes per gender and ingest time, emitted once the watermark passes, as a stream."""
     root = run_folder(spark, "gold_votes_by_gender")
     silver_path = run_silver(spark, tables_dir, root)
     silver = jobs.read_layer_stream(spark, silver_path, schemas.SILVER_REVIEW)
@@ -98,6 +99,7 @@ def topic_to_gold_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_counts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per minute of producer time, emitted once a 10-minute watermark closes the minute."""
     root = run_folder(spark, "message_counts_per_minute")
     jobs.message_counts_per_minute(_topic_stream(spark, tables_dir), f"{root}/out", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/out").select(
@@ -105,6 +107,7 @@ def message_counts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def category_counts_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per category over 10-minute windows of ingest time sliding every 5 minutes, as a stream."""
     root = run_folder(spark, "category_counts_sliding")
     jobs.category_counts_sliding(_bronze_stream(spark, tables_dir), f"{root}/out", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/out").select(
@@ -112,6 +115,7 @@ def category_counts_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reviewer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity sessions per message key, split by gaps of 30 minutes, as a stream."""
     root = run_folder(spark, "reviewer_sessions")
     jobs.reviewer_sessions(_topic_stream(spark, tables_dir), f"{root}/out", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/out").select(
@@ -119,6 +123,7 @@ def reviewer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed topic reviews with redelivered copies of a review id dropped, as a stream."""
     root = run_folder(spark, "stream_dedup_reviews")
     jobs.dedup_reviews(_topic_stream(spark, tables_dir), f"{root}/out", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/out").select(
@@ -126,12 +131,14 @@ def stream_dedup_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_running_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running review count and average rating per product, upserted each micro-batch."""
     root = run_folder(spark, "product_running_ratings")
     jobs.running_product_ratings(_bronze_stream(spark, tables_dir), f"{root}/serving", f"{root}/_checkpoint")
     return serving_view(spark, f"{root}/serving", ["product_id"], jobs.RUNNING_RATING_COLUMNS)
 
 
 def partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: messages read, offset range, newest create time and missing offsets."""
     root = run_folder(spark, "partition_progress")
     jobs.partition_progress(_topic_stream(spark, tables_dir), f"{root}/serving", f"{root}/_checkpoint")
     return serving_view(spark, f"{root}/serving", ["topic", "partition"], jobs.PARTITION_PROGRESS_COLUMNS)

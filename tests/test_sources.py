@@ -77,3 +77,12 @@ def test_missing_sink_format_fails(spark, scratch, odd):
     stream = topic.read_topic_folder_stream(spark, odd, "review_messages.parquet")
     with pytest.raises(ValueError):
         start(stream, f"{scratch}/ck", fmt=None)
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, scratch, capsys):
+    from reviewlake.__main__ import jobs, main
+
+    registry = jobs()
+    assert {"report_rating_by_state", "silver_reviews", "top_reviewers"} <= set(registry)
+    assert main(["run", "count_reviews", sf001, "--out", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").first().review_count == 2611
