@@ -1,7 +1,5 @@
 """Physical plans: pushdown, pruning, top-k operators, and no Python in the hot paths."""
 
-import re
-
 import pytest
 
 import reviewlake.plans.analytics as an
@@ -54,10 +52,9 @@ def test_no_python_evaluation(spark, sf001, capsys, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_only_reference_decoding_runs_in_python(spark, sf001, capsys):
+def test_reference_decoding_stays_in_the_jvm(spark, sf001, capsys):
     plan = plan_of(an.clean_review_text(spark, sf001), capsys)
-    nodes = [line for line in plan.splitlines() if re.match(r"^\(\d+\) ArrowEvalPython", line)]
-    assert len(nodes) == 1 and "BatchEvalPython" not in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
 def test_aggregates_are_partial_before_the_shuffle(spark, sf001, capsys):

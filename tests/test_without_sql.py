@@ -1,6 +1,7 @@
 """Queries whose result SQL cannot state: checked against brute force, bounds or round trips."""
 
 import html
+import html.entities
 import math
 import os
 import re
@@ -24,11 +25,18 @@ def _bronze_rows(tables_dir, columns):
 _REF = re.compile(r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);")
 
 
+def _decode(m):
+    ref = m.group(0)
+    if ref.startswith("&#"):
+        return html.unescape(ref)
+    return html.entities.html5.get(ref[1:], ref)
+
+
 def _plain(body):
     if body is None:
         return None
     text = re.sub(r"(?i)<br\s*/?>", "\n", body)
-    text = _REF.sub(lambda m: html.unescape(m.group(0)), text)
+    text = _REF.sub(_decode, text)
     text = re.sub(r"\n+", "\n", text)
     return text.strip()
 
@@ -47,9 +55,12 @@ def test_clean_text_edge_cases(spark):
     from reviewlake.functions.text import plain_text
 
     # Made-up bodies with break tags, references and an unclosed quote.
-    rows = [("a<br />b<BR>c<br/>",), ("&amp; &#34;x&#x22; &nosuch; é",), ('"open <br /><br /> end ',), (None,)]
+    rows = [("a<br />b<BR>c<br/>",), ("&amp; &#34;x&#x22; &nosuch; é",), ('"open <br /><br /> end ',), (None,),
+            ("&amp;lt; &#0; &#x80; &#xD800; &#1; &#128512; &NotEqualTilde; &#99999999999999999999;",),
+            ("x &amp y &#x2033;",)]
     got = [r[0] for r in spark.createDataFrame(rows, "b string").select(plain_text("b")).collect()]
-    assert got == ["a\nb\nc", '& "x" &nosuch; é', '"open \n end', None]
+    assert got == ["a\nb\nc", '& "x" &nosuch; é', '"open \n end', None,
+                   "&lt; \ufffd \u20ac \ufffd  \U0001F600 \u2242\u0338 \ufffd", "x &amp y \u2033"]
 
 
 def _components(edges, nodes):
