@@ -62,3 +62,13 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf001, capsys):
     first_exchange = plan.index("Exchange")
     assert "HashAggregate" in plan[first_exchange:]
     assert plan.count("HashAggregate") >= 2
+
+
+def test_no_job_evaluates_python(spark, sf001, capsys):
+    from reviewlake.__main__ import jobs
+
+    with_python = []
+    for name, job in sorted(jobs().items()):
+        if "EvalPython" in plan_of(job(spark, sf001), capsys):
+            with_python.append(name)
+    assert with_python == []
