@@ -1,10 +1,15 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
 Adaptive execution splits skewed partitions of batch joins at run time, but streaming
-micro-batches are planned without it. ``salted_join`` spreads the rows of known hot keys over
-``spread`` salt values and replicates the other side's rows of those keys once per salt, so a
-key holding a third of the rows lands in ``spread`` tasks instead of one. Rows of all other
-keys carry salt 0 and join as usual. The result equals the plain equi-join.
+micro-batches are planned without it. Both joins here equal the plain equi-join:
+
+- ``hot_split_join`` joins the rows of known hot keys with a broadcast of the other side's rows
+  for those keys only (a few rows per hot key), and everything else with the ordinary join. The
+  big side is never shuffled for the hot keys, and a bucketed dimension keeps its bucketing for
+  the rest. This is the choice when the other side is a large dimension.
+- ``salted_join`` spreads the rows of hot keys over ``spread`` salt values and replicates the
+  other side's rows of those keys once per salt, so a hot key lands in ``spread`` tasks. Both
+  sides are shuffled on (key, salt); use it when both sides are large and move anyway.
 """
 
 from __future__ import annotations
@@ -24,6 +29,23 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("_n") >= total * F.lit(share)).select(key)
 
 
+def hot_split_join(
+    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, how: str = "inner",
+) -> DataFrame:
+    """Equi-join with the rows of hot keys joined against a broadcast of their right rows.
+
+    ``hot`` holds at most a few hundred keys, so the right rows it selects are bounded by those
+    keys' records and can be broadcast. NULL keys are never hot and follow the ordinary join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("hot_split_join supports inner and left joins")
+    keys = F.broadcast(hot.select(key).where(F.col(key).isNotNull()).distinct())
+    right_hot = right.join(keys, key, "left_semi")
+    hot_part = left.join(keys, key, "left_semi").join(F.broadcast(right_hot), key, how)
+    cold_part = left.join(keys, key, "left_anti").join(right, key, how)
+    return hot_part.unionByName(cold_part)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, hot: DataFrame, spread: int = 16,
     how: str = "inner", salt_from: list[str] | None = None,

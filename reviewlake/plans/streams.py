@@ -40,8 +40,8 @@ def bronze_reviews_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_silver(spark: SparkSession, tables_dir: str, root: str) -> str:
     """Stream the bronze table into silver under ``root``; returns the silver folder.
 
-    Customers holding at least 1% of the bronze rows already landed are joined with a salted
-    join, since streaming micro-batches get no run-time skew handling.
+    Customers holding at least 1% of the bronze rows already landed are joined through a
+    broadcast of their own rows, since streaming micro-batches get no run-time skew handling.
     """
     from reviewlake.operators.joins import hot_keys
 

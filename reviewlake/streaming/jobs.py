@@ -43,8 +43,9 @@ def silver_from_bronze(
     append silver. A stream-static join keeps no state; reviews whose customer arrives later
     are not revisited, so restart the query after replacing the customer table.
 
-    ``hot_customers`` (a small static table of customer ids) switches to a salted join, which
-    keeps a customer who sends a large share of the reviews from holding up each micro-batch.
+    ``hot_customers`` (a small static table of customer ids) joins those customers' reviews
+    against a broadcast of their rows, which keeps a customer who sends a large share of the
+    reviews from holding up each micro-batch.
     """
     silver = layers.to_silver(bronze, customers, how=how, verified_only=(how == "inner"),
                               hot_customers=hot_customers)

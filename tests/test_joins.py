@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.operators import layers
-from reviewlake.operators.joins import hot_keys, salted_join
+from reviewlake.operators.joins import hot_keys, hot_split_join, salted_join
 from reviewlake.plans import layers as ly
 from tests.compare import assert_matches_sql, rows_of
 
@@ -14,7 +14,7 @@ def test_salted_silver_equals_plain_silver(spark, request, which):
     customers = spark.read.parquet(f"{tables_dir}/customer_file.parquet")
     hot = hot_keys(bronze, "customer_id", 0.01)
     assert 0 < hot.count() <= 100
-    got = layers.to_silver(bronze, customers, hot_customers=hot, spread=8)
+    got = layers.to_silver(bronze, customers, hot_customers=hot)
     assert_matches_sql(got, tables_dir, ly.SILVER_ROWS_SQL)
     left = layers.to_silver(bronze, customers, how="left", verified_only=False, hot_customers=hot)
     assert_matches_sql(left, tables_dir, ly.SILVER_LEFT_SQL)
@@ -31,3 +31,34 @@ def test_hot_key_rows_spread_over_salts(spark):
     salts = (left.join(F.broadcast(hot.withColumn("h", F.lit(1))), "k")
              .select(F.pmod(F.xxhash64("k", "v"), F.lit(8)).alias("s")).distinct().count())
     assert salts == 8
+
+
+def test_hot_split_join_equals_the_plain_join(spark):
+    # Made-up rows: key "a" is hot and listed twice on the right; a NULL key on the left.
+    left = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), (None, 2), ("z", 3)],
+                                 "k string, v int")
+    right = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "k string, attr string")
+    hot = hot_keys(left, "k", 0.5)
+    for how in ("inner", "left"):
+        assert rows_of(hot_split_join(left, right, "k", hot, how)) == rows_of(left.join(right, "k", how))
+
+
+def test_hot_rows_meet_a_broadcast_and_the_rest_keep_the_bucketing(spark, sf001, scratch, capsys):
+    from reviewlake.sources import catalog
+
+    customers = spark.read.parquet(f"{sf001}/customer_file.parquet")
+    table = catalog.write_bucketed(customers, "bronze.customers_split", f"{scratch}/c", "customer_id", 8)
+    bronze = spark.read.parquet(f"{sf001}/bronze_reviews.parquet")
+    hot = hot_keys(bronze, "customer_id", 0.05)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capsys.readouterr()
+        layers.to_silver(bronze, table, hot_customers=hot).explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert "Exchange hashpartitioning(customer_id" in plan
