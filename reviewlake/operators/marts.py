@@ -112,16 +112,17 @@ def rating_by_state(gold: DataFrame) -> DataFrame:
 
 def reconcile_gold(finalized_silver: DataFrame, gold: DataFrame) -> DataFrame:
     """One row: finalized silver rows, gold's total review count, gold groups, and whether the
-    first two agree. Each figure is a scalar subquery; no row reaches the driver.
+    first two agree. Gold is read once for both of its figures; the silver count is a scalar
+    subquery, so no row reaches the driver.
     """
     silver_n = finalized_silver.select(F.count(F.lit(1))).scalar()
-    gold_n = gold.select(F.sum("review_count")).scalar()
-    groups = gold.select(F.count(F.lit(1))).scalar()
-    return gold.sparkSession.range(1).select(
-        silver_n.alias("silver_reviews"),
-        F.coalesce(gold_n, F.lit(0)).cast("bigint").alias("gold_reviews"),
-        groups.alias("gold_groups"),
-        (silver_n == F.coalesce(gold_n, F.lit(0))).alias("consistent"),
+    totals = gold.agg(
+        F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("gold_reviews"),
+        F.count(F.lit(1)).alias("gold_groups"),
+    )
+    return totals.select(
+        silver_n.alias("silver_reviews"), "gold_reviews", "gold_groups",
+        (silver_n == F.col("gold_reviews")).alias("consistent"),
     )
 
 
