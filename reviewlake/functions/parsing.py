@@ -25,22 +25,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _cast_match(c: Column | str, pattern: str, target: str) -> Column:
+    """Cast the pattern's first group, skipping non-matches: a cast of ``''`` would only fail,
+    and a failing cast costs far more than the test for an empty match."""
+    text = F.regexp_extract(_col(c), pattern, 1)
+    return F.when(text != F.lit(""), text.try_cast(target))
+
+
 def whole_int(c: Column | str) -> Column:
     """Text as a 32-bit whole number after trimming white space, else NULL.
 
     ``' 5'`` and ``'05'`` give 5; ``'4.0'``, ``'4.5'``, ``'five'`` and ``''`` give NULL.
     """
-    return F.regexp_extract(_col(c), WHOLE_NUMBER_PATTERN, 1).try_cast("int")
+    return _cast_match(c, WHOLE_NUMBER_PATTERN, "int")
 
 
 def whole_long(c: Column | str) -> Column:
     """Text as a 64-bit whole number after trimming white space, else NULL."""
-    return F.regexp_extract(_col(c), WHOLE_NUMBER_PATTERN, 1).try_cast("bigint")
+    return _cast_match(c, WHOLE_NUMBER_PATTERN, "bigint")
 
 
 def decimal_number(c: Column | str) -> Column:
     """Text as a double when it is a decimal number, else NULL."""
-    return F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("double")
+    return _cast_match(c, DECIMAL_PATTERN, "double")
 
 
 def ymd_date(c: Column | str) -> Column:
@@ -49,7 +56,7 @@ def ymd_date(c: Column | str) -> Column:
     ``'2014-7-9'`` gives 2014-07-09; ``'2015-02-30'``, ``'2014/07/09'``, ``'2014'`` and ``'soon'``
     give NULL.
     """
-    return F.regexp_extract(_col(c), YMD_DATE_PATTERN, 1).try_cast("date")
+    return _cast_match(c, YMD_DATE_PATTERN, "date")
 
 
 def utf8(c: Column | str) -> Column:
