@@ -51,26 +51,33 @@ QUARANTINE_REASONS = ["null_value", "short", "long", "bad_rating", "bad_votes",
 
 
 def classify_messages(envelopes: DataFrame, sep: str = "\t") -> DataFrame:
-    """Envelopes with ``reason``: the first rule a message breaks, NULL for a well-formed one."""
-    text = utf8("value")
-    parts = F.split(text, sep, -1)
-    n = F.size(parts)
+    """Envelopes with ``reason``: the first rule a message breaks, NULL for a well-formed one.
 
-    def field(i: int) -> Column:
-        return F.get(parts, i)
-
-    rating = whole_int(field(7))
-    helpful, total = whole_int(field(8)), whole_int(field(9))
+    The fields the rules test are parsed once, in a projection of their own, so the chain of
+    rules reads columns instead of parsing a field again in every branch.
+    """
+    parts = F.split(utf8("value"), sep, -1)
+    fields = envelopes.select(
+        "*",
+        F.size(parts).alias("_n"),
+        whole_int(F.get(parts, 7)).alias("_rating"),
+        whole_int(F.get(parts, 8)).alias("_helpful"),
+        whole_int(F.get(parts, 9)).alias("_total"),
+        ymd_date(F.get(parts, 14)).alias("_date"),
+        F.get(parts, 11).alias("_flag"),
+    )
+    n, rating = F.col("_n"), F.col("_rating")
+    helpful, total, flag = F.col("_helpful"), F.col("_total"), F.col("_flag")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(n < 15, F.lit("short"))
         .when(n > 15, F.lit("long"))
         .when(rating.isNull() | (rating < 1) | (rating > 5), F.lit("bad_rating"))
         .when(helpful.isNull() | total.isNull() | (helpful < 0) | (total < 0), F.lit("bad_votes"))
-        .when(ymd_date(field(14)).isNull(), F.lit("bad_date"))
-        .when(~field(11).isin("Y", "N") | field(11).isNull(), F.lit("bad_flag"))
+        .when(F.col("_date").isNull(), F.lit("bad_date"))
+        .when(flag.isNull() | ~flag.isin("Y", "N"), F.lit("bad_flag"))
     )
-    return envelopes.withColumn("reason", reason)
+    return fields.withColumn("reason", reason).drop("_n", "_rating", "_helpful", "_total", "_date", "_flag")
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
