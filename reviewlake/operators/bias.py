@@ -3,7 +3,8 @@
 The model is rating ~ mean + b_customer + b_product. Each round solves for every customer's
 offset with the product offsets fixed, then for every product's with the customer offsets
 fixed (regularized by ``reg``): two joins and two aggregations, each partial before its
-shuffle. Offsets are checkpointed every round to the shared checkpoint folder.
+shuffle. The product offsets are checkpointed every round to the shared checkpoint folder; the
+customer offsets of a round derive from them, so no lineage is longer than one round.
 """
 
 from __future__ import annotations
@@ -32,8 +33,7 @@ def fit_offsets(bronze: DataFrame, rounds: int = 10, reg: float = 5.0) -> DataFr
                          .groupBy("c").agg(
                              (F.sum(F.col("r") - mu - F.coalesce("bp", F.lit(0.0)))
                               / (F.count(F.lit(1)) + reg)).alias("bc"),
-                             F.count(F.lit(1)).alias("n"))
-                         .checkpoint())
+                             F.count(F.lit(1)).alias("n")))
         product_bias = (ratings.join(customer_bias.select("c", "bc"), "c", "left")
                         .groupBy("p").agg(
                             (F.sum(F.col("r") - mu - F.coalesce("bc", F.lit(0.0)))
