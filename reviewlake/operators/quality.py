@@ -274,3 +274,18 @@ def reloaded_batches(bronze: DataFrame) -> DataFrame:
         F.count(F.when(again, F.lit(1))).alias("repeated_rows"),
     )
     return agg.withColumn("repeated_share", F.col("repeated_rows") / F.col("row_count"))
+
+
+def burst_days(bronze: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """Purchase dates on which one reviewer posted at least ``min_reviews`` reviews, with the
+    reviewer's total and the day's share of it: review bursts from one account.
+
+    Reviews are counted per (reviewer, date) with a partial aggregate first; the per-reviewer
+    total is a window over those daily counts, at most one row per calendar day of a reviewer.
+    """
+    daily = (bronze.where(F.col("customer_id").isNotNull() & F.col("purchase_date").isNotNull())
+             .groupBy("customer_id", "purchase_date").agg(F.count(F.lit(1)).alias("review_count")))
+    total = F.sum("review_count").over(Window.partitionBy("customer_id"))
+    return (daily.withColumn("customer_reviews", total.cast("bigint"))
+            .where(F.col("review_count") >= min_reviews)
+            .withColumn("share_of_customer", F.col("review_count") / F.col("customer_reviews")))
