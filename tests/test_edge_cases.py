@@ -68,3 +68,19 @@ def test_gold_counts_null_ratings(spark):
     people = spark.createDataFrame([("1", "Ann", "F", "1990-01-01", "Oakton", "CA")], schemas.CUSTOMER)
     gold = layers.gold_aggregate(layers.to_silver(bronze, people)).first()
     assert (gold.average_star_rating, gold.review_count, gold.rating_count) == (4.0, 2, 1)
+
+
+def test_apply_schema_from_a_spec(spark):
+    # Made-up export rows: one clean, one malformed.
+    rows = [("R1", " 5", "2014-07-09", "x"), ("R2", "4.0", "2015-02-30", "y")]
+    df = spark.createDataFrame(rows, "review_id string, star_rating string, purchase_date string, extra string")
+    got = schemas.apply_schema(df, "review_id string, star_rating int, purchase_date date, vine string")
+    assert got.columns == ["review_id", "star_rating", "purchase_date", "vine"]
+    assert [tuple(r) for r in got.orderBy("review_id").collect()] == [
+        ("R1", 5, dt.date(2014, 7, 9), None), ("R2", None, None, None)]
+
+
+def test_table_definition_text_follows_the_schema():
+    text = schemas.ddl(schemas.BRONZE_REVIEW)
+    assert text.startswith("`marketplace` string, `customer_id` string")
+    assert "`star_rating` int" in text and text.endswith("`review_timestamp` timestamp")
