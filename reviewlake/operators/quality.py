@@ -289,3 +289,15 @@ def burst_days(bronze: DataFrame, min_reviews: int = 5) -> DataFrame:
     return (daily.withColumn("customer_reviews", total.cast("bigint"))
             .where(F.col("review_count") >= min_reviews)
             .withColumn("share_of_customer", F.col("review_count") / F.col("customer_reviews")))
+
+
+def golden_records(customers: DataFrame) -> DataFrame:
+    """One resolved record per customer id: the row with the most filled fields, ties to the
+    greatest (customer_name, gender, date_of_birth, city, state) as byte strings, NULL lowest;
+    ``listed`` counts the rows the id had. ``max`` over an ordered struct is a partial aggregate.
+    """
+    filled = sum(F.col(c).isNotNull().cast("int") for c in schemas.CUSTOMER_ATTRIBUTES)
+    best = F.max(F.struct(filled.alias("_filled"), *schemas.CUSTOMER_ATTRIBUTES)).alias("_best")
+    agg = customers.groupBy("customer_id").agg(best, F.count(F.lit(1)).alias("listed"))
+    return agg.select("customer_id", *[F.col(f"_best.{c}").alias(c) for c in schemas.CUSTOMER_ATTRIBUTES],
+                      "listed")

@@ -173,3 +173,13 @@ def review_length_by_rating(bronze: DataFrame) -> DataFrame:
         F.max(F.length("review_body")).cast("int").alias("max_chars"),
         F.avg(word_count("review_body")).alias("average_words"),
     )
+
+
+def verified_share(bronze: DataFrame) -> DataFrame:
+    """Reviews per (category, purchase month) and the share with a purchase flag of exactly Y."""
+    rows = bronze.where(F.col("product_category").isNotNull() & F.col("purchase_date").isNotNull())
+    agg = rows.groupBy("product_category", F.trunc("purchase_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.count(F.when(F.col("verified_purchase") == "Y", F.lit(1))).alias("verified_count"),
+    )
+    return agg.withColumn("verified_share", F.col("verified_count") / F.col("review_count"))

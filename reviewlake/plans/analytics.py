@@ -290,3 +290,18 @@ def helpful_review_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_product_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer and per-product rating offsets around the mean, fit by alternating updates."""
     return bias.fit_offsets(_bronze(spark, tables_dir))
+
+
+def verified_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per category and purchase month, and the share of verified purchases."""
+    return ratings.verified_share(_bronze(spark, tables_dir))
+
+
+VERIFIED_SHARE_SQL = """
+SELECT product_category, date_trunc('month', purchase_date)::DATE AS month,
+       count(*)::BIGINT AS review_count,
+       count(*) FILTER (WHERE verified_purchase = 'Y')::BIGINT AS verified_count,
+       (count(*) FILTER (WHERE verified_purchase = 'Y') / count(*))::DOUBLE AS verified_share
+FROM bronze_reviews WHERE product_category IS NOT NULL AND purchase_date IS NOT NULL
+GROUP BY 1, 2
+"""
