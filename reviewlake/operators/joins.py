@@ -29,21 +29,46 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("_n") >= total * F.lit(share)).select(key)
 
 
+# Probe value of rows that must match nothing in the big join: never a real key, spread over salts.
+_NO_MATCH = "\u0000"
+
+
 def hot_split_join(
-    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, how: str = "inner",
+    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, how: str = "inner", spread: int = 64,
 ) -> DataFrame:
-    """Equi-join with the rows of hot keys joined against a broadcast of their right rows.
+    """Equi-join in one pass over ``left`` that keeps hot keys out of any single task.
 
-    ``hot`` holds at most a few hundred keys, so the right rows it selects are bounded by those
-    keys' records and can be broadcast. NULL keys are never hot and follow the ordinary join.
+    Rows of hot keys take the right side's rows for those keys from a broadcast (``hot`` holds
+    at most a few hundred keys, so those rows are bounded). In the ordinary join that follows,
+    they, and rows with a NULL key, probe with a value that matches nothing, salted over
+    ``spread`` values, so they spread over tasks instead of meeting in one. Every other row
+    probes with its key, which keeps a bucketed right side unshuffled. Keys must not start with
+    the NUL character. ``how`` is 'inner' or 'left'.
     """
     if how not in ("inner", "left"):
         raise ValueError("hot_split_join supports inner and left joins")
-    keys = F.broadcast(hot.select(key).where(F.col(key).isNotNull()).distinct())
-    right_hot = right.join(keys, key, "left_semi")
-    hot_part = left.join(keys, key, "left_semi").join(F.broadcast(right_hot), key, how)
-    cold_part = left.join(keys, key, "left_anti").join(right, key, how)
-    return hot_part.unionByName(cold_part)
+    values = [c for c in right.columns if c != key]
+    keys = hot.select(key).where(F.col(key).isNotNull()).distinct()
+    flags = F.broadcast(keys.withColumn("_hot", F.lit(True)))
+    hot_rows = F.broadcast(
+        right.join(F.broadcast(keys), key, "left_semi")
+        .select(F.col(key), F.lit(True).alias("_hot_match"),
+                *[F.col(c).alias(f"_hot_{c}") for c in values])
+    )
+    tagged = left.join(flags, key, "left").join(hot_rows, key, "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread)).cast("string")
+    probe = F.when(is_hot | F.col(key).isNull(), F.concat(F.lit(_NO_MATCH), salt)).otherwise(F.col(key))
+    probing = tagged.withColumn("_probe", probe).withColumn("_is_hot", is_hot).drop("_hot")
+    cold_rows = right.select(F.col(key).alias("_probe"), F.lit(True).alias("_cold_match"),
+                             *[F.col(c).alias(f"_cold_{c}") for c in values])
+    joined = probing.join(cold_rows, "_probe", "left")
+    matched = F.when(F.col("_is_hot"), F.col("_hot_match")).otherwise(F.col("_cold_match"))
+    if how == "inner":
+        joined = joined.where(F.coalesce(matched, F.lit(False)))
+    picked = [F.when(F.col("_is_hot"), F.col(f"_hot_{c}")).otherwise(F.col(f"_cold_{c}")).alias(c)
+              for c in values]
+    return joined.select(*left.columns, *picked)
 
 
 def salted_join(

@@ -34,13 +34,17 @@ def test_hot_key_rows_spread_over_salts(spark):
 
 
 def test_hot_split_join_equals_the_plain_join(spark):
-    # Made-up rows: key "a" is hot and listed twice on the right; a NULL key on the left.
-    left = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), (None, 2), ("z", 3)],
-                                 "k string, v int")
+    # Made-up rows: key "a" is hot and listed twice on the right, key "h" is hot with no right
+    # row, and one left row has a NULL key.
+    left = spark.createDataFrame([("a", i) for i in range(50)] + [("h", i) for i in range(40)]
+                                 + [("b", 1), (None, 2), ("z", 3)], "k string, v int")
     right = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "k string, attr string")
-    hot = hot_keys(left, "k", 0.5)
+    hot = hot_keys(left, "k", 0.3)
+    assert sorted(r.k for r in hot.collect()) == ["a", "h"]
     for how in ("inner", "left"):
-        assert rows_of(hot_split_join(left, right, "k", hot, how)) == rows_of(left.join(right, "k", how))
+        got = hot_split_join(left, right, "k", hot, how)
+        assert got.columns == ["k", "v", "attr"]
+        assert rows_of(got) == rows_of(left.join(right, "k", how))
 
 
 def test_hot_rows_meet_a_broadcast_and_the_rest_keep_the_bucketing(spark, sf001, scratch, capsys):
