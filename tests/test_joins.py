@@ -66,3 +66,16 @@ def test_hot_rows_meet_a_broadcast_and_the_rest_keep_the_bucketing(spark, sf001,
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
     assert "Exchange hashpartitioning(customer_id" in plan
+
+
+def test_hot_and_null_key_rows_spread_in_the_big_join(spark):
+    from reviewlake.operators.joins import _NO_MATCH
+
+    # Made-up rows: a hot key and many NULL keys, which must not meet in one task.
+    left = spark.createDataFrame([("a", i) for i in range(300)] + [(None, i) for i in range(300)]
+                                 + [("b", 1)], "k string, v int")
+    hot = hot_keys(left, "k", 0.3)
+    salt = F.pmod(F.xxhash64("k", "v"), F.lit(64)).cast("string")
+    probes = left.where(F.col("k").isNull() | (F.col("k") == "a")).select(
+        F.concat(F.lit(_NO_MATCH), salt).alias("p")).distinct().count()
+    assert hot.count() == 1 and probes > 32
