@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import mixing
+from reviewlake.llm import jaccard_join, mixing
 from reviewlake.sources.tables import load
 
 
@@ -14,3 +14,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.similar_groups(load(spark, tables_dir, "documents").select("doc_id", "text"))

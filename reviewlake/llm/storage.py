@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.workspace import run_folder
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
@@ -14,9 +16,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Several readers then share one computation, lineage ends here, and a lost executor costs no
     more than the tasks it was running.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_folder(spark, job), spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")  # the shuffle files of a finished write serve nobody
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_results(df: DataFrame, row: str, results: dict[str, Column]) -> DataFrame:
