@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -36,9 +37,24 @@ def _power(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def _block(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and start offsets of the words of one block."""
-    raw = np.frombuffer(data, np.uint8)
+@dataclass
+class Run:
+    """The words of several texts: text index, hash, and first and last byte + 1 in ``data``.
+
+    ``data`` holds the texts in lower case with a space before, between and after them.
+    """
+
+    first: int
+    count: int
+    text: np.ndarray
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    data: np.ndarray
+
+
+def _block(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first bytes and last bytes + 1 of the words of one block."""
     inside = np.zeros(len(raw) + 2, np.int8)
     inside[1:-1] = ~_SPACE[raw]
     edges = np.diff(inside)
@@ -46,66 +62,62 @@ def _block(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_VALUES[raw] * _power(_BASE, len(raw)), out=sums[1:])
     back = _power(pow(_BASE, -1, 1 << 64), len(raw))
-    return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64)), starts
+    return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64)), starts, ends
 
 
-def word_hashes(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray]]:
-    """For runs of texts: the index of the first one, and an array (text index, word hash) in two rows.
+def runs(texts: Sequence[str | None], size: int | None = BLOCK) -> Iterator[Run]:
+    """The words of all texts, in runs of about ``size`` bytes (None: in one); no text is split.
 
-    Every text's words come in one run and in order. A long text is hashed in blocks that are cut at
-    white space, so working memory follows ``BLOCK``, not the text.
+    A long text is hashed in blocks that are cut at white space.
     """
-    first, held, size = 0, [], 0
+    first, held, taken = 0, [], 0
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "surrogatepass").lower()
-        if held and size + len(data) > BLOCK:
-            yield first, _run(first, held)
-            first, held, size = i, [], 0
+        if held and size and taken + len(data) > size:
+            yield _run(first, held)
+            first, held, taken = i, [], 0
         held.append(data)
-        size += len(data) + 1
+        taken += len(data) + 1
     if held:
-        yield first, _run(first, held)
+        yield _run(first, held)
 
 
-def _run(first: int, texts: list[bytes]) -> np.ndarray:
-    bounds = np.cumsum([0, *[len(t) + 1 for t in texts]])
-    data = b" ".join(texts)
-    hashes, at, start = [], [], 0
+def _run(first: int, texts: list[bytes]) -> Run:
+    data = b" ".join([b"", *texts, b""])
+    raw, found, start = np.frombuffer(data, np.uint8), [], 0
     while start < len(data):
         cut = _GAP.search(data, start + BLOCK) if start + BLOCK < len(data) else None
         end = cut.start() if cut else len(data)
-        found, offsets = _block(data[start:end])
-        hashes.append(found)
-        at.append(offsets + start)
+        hashes, starts, ends = _block(raw[start:end])
+        found.append((hashes, starts + start, ends + start))
         start = end
-    if not hashes:
-        return np.zeros((2, 0), np.uint64)
-    where = np.searchsorted(bounds, np.concatenate(at), side="right") - 1 + first
-    return np.stack([where.astype(np.uint64), np.concatenate(hashes)])
+    hashes, starts, ends = (np.concatenate(x) for x in zip(*found))
+    bounds = np.cumsum([1, *[len(t) + 1 for t in texts]])
+    return Run(first, len(texts), np.searchsorted(bounds, starts, side="right") - 1 + first, hashes, starts, ends, raw)
 
 
-def shingles(texts: Sequence[str | None], n: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each text its index and the hashes of its ``n``-word sequences, in order.
+def words(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text that has words: its index and their hashes in order."""
+    for run in runs(texts):
+        bounds = np.searchsorted(run.text, np.arange(run.first, run.first + run.count + 1))
+        for i in range(run.count):
+            if bounds[i] < bounds[i + 1]:
+                yield run.first + i, run.words[bounds[i] : bounds[i + 1]]
 
-    A text with fewer words gives one hash, of its whole sequence; a text without words gives none.
+
+def sequences(words: np.ndarray, n: int) -> np.ndarray:
+    """One hash for each window of ``n`` words; the whole sequence's where there are fewer.
+
+    Sequences of different length never share a seed.
     """
-    for first, (where, words) in word_hashes(texts):
-        last = int(where[-1]) if len(where) else first - 1
-        bounds = np.searchsorted(where, np.arange(first, last + 2, dtype=np.uint64))
-        joined = _sequences(words, n)
-        for i in range(first, last + 1):
-            a, b = bounds[i - first], bounds[i - first + 1]
-            if b - a >= n:
-                yield i, joined[a : b - n + 1]
-            elif b > a:
-                yield i, _sequences(words[a:b], b - a)
-
-
-def _sequences(words: np.ndarray, n: int) -> np.ndarray:
-    """One hash for each window of ``n`` words; sequences of different length never share a seed."""
-    if len(words) < n:
-        return np.zeros(0, np.uint64)
-    out = np.full(len(words) - n + 1, n, np.uint64)
+    n = min(n, len(words))
+    out = np.full(len(words) - n + 1 if n else 0, n, np.uint64)
     for k in range(n):
         out = mix(out * np.uint64(_BASE) + words[k : len(words) - n + 1 + k])
     return out
+
+
+def shingles(texts: Sequence[str | None], n: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text that has words its index and the hashes of its ``n``-word sequences, in order."""
+    for i, found in words(texts):
+        yield i, sequences(found, n)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.components import components
 from reviewlake.llm.hashing import mix, shingles
-from reviewlake.llm.storage import stored
+from reviewlake.llm.storage import released, stored
 
 #: Shingles whose frequency steers the order. It affects the cost, never the result.
 COMMON = 100_000
@@ -55,6 +55,12 @@ def _name(own: np.ndarray, size: int = 0) -> np.uint64:
     return mix(mix(own).sum(keepdims=True) + np.uint64(len(own) + (size << 32)))[0]
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.array(np.concatenate([_NONE, *rows]).view(np.int64)))
+
+
 def _need(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     """The least overlap with which a set of this size can still be similar to another."""
     return -(-size * percent // 100)
@@ -78,12 +84,9 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     own = own[np.argsort(np.where(common[at] == own, times[at], 0), kind="stable")]
                 prefixes[i] = own[: len(own) - _need(len(own), percent) + 1]
                 group[i] = _name(prefixes[i], len(own))
-            ends = np.cumsum([0, *map(len, prefixes)])
             yield pa.record_batch(
                 [batch.column(0), pa.array(n), pa.array(node.view(np.int64), mask=n == 0),
-                 pa.array(group.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                          pa.array(np.concatenate([_NONE, *prefixes]).view(np.int64)))],
+                 pa.array(group.view(np.int64)), _lists(prefixes)],
                 names=["doc_id", "n", "node", "grp", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -95,10 +98,10 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, found in shingles(batch.column(0).to_pylist(), words):
-                own = np.unique(found)
-                yield pa.record_batch([pa.array([int(_name(own).view(np.int64))]), pa.array([own.view(np.int64)])],
-                                      names=["node", "shingles"])
+            found = [np.unique(s) for _, s in shingles(batch.column(0).to_pylist(), words)]
+            yield pa.record_batch(
+                [pa.array([_name(s) for s in found], pa.uint64()).view(pa.int64()), _lists(found)],
+                names=["node", "shingles"])
 
     return texts.select("text").mapInArrow(sets, "node long, shingles array<long>")
 
@@ -182,16 +185,18 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     hashes.
     """
     profiles = stored(_profiles(docs, words, percent), "jaccard-profiles")
-    rows = profiles.select("doc_id", "n", "node", "grp")
+    rows = stored(profiles.select("doc_id", "n", "node", "grp"), "jaccard-rows")
     nodes = stored(rows.where("n > 0").groupBy("node", "n", "grp").agg(F.min("doc_id").alias("first_id")),
                    "jaccard-sets")
     groups = stored(profiles.where("n > 0").groupBy("grp").agg(
         F.first("prefix").alias("prefix"), (F.min("node") != F.max("node")).alias("several")), "jaccard-groups")
+    released(profiles)
     entries = groups.select("grp", "several", F.explode("prefix").alias("shingle"))
     shared = stored(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.max("several").alias("several"))
                     .where("times > 1 OR several").select("shingle"), "jaccard-shared")
     hits = stored(entries.select("grp", "shingle").join(shared, "shingle")
                   .join(nodes.select("grp", "node", "n"), "grp").select("shingle", "node", "n"), "jaccard-hits")
+    released(groups, shared)
     wanted = nodes.join(hits.select("node").distinct(), "node", "left_semi").select("first_id")
     sets = stored(_sets(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"), words),
                   "jaccard-used")

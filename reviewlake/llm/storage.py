@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.workspace import run_folder
 
+#: The folders written in this process and not released yet, by the table that reads them.
+_WRITTEN: dict[int, str] = {}
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -23,7 +25,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[id(table)] = path
+    return table
+
+
+def released(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` wrote, once nothing reads them any more."""
+    for table in tables:
+        path = _WRITTEN.pop(id(table))
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def with_results(df: DataFrame, row: str, results: dict[str, Column]) -> DataFrame:
