@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import jaccard_join, mixing
+from reviewlake.llm import decontamination, jaccard_join, mixing, toxicity
 from reviewlake.sources.tables import load
 
+#: From this score on a document counts as toxic.
+TOXIC = 0.3
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document, from its doc_id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the training mix takes from every document."""
@@ -19,3 +27,22 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.similar_groups(load(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, exact or edited."""
+    return decontamination.leaked_items(
+        load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
+    """The network fitted on all folds of the labels but the held-out one."""
+    return toxicity.fit(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels").where(_fold(4) != 2))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether it counts as toxic."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.toxicity_scores(docs, toxicity_model(spark, tables_dir))
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
