@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import decontamination, jaccard_join, mixing, toxicity
+from reviewlake.llm import decontamination, jaccard_join, mixing, personal_data, quality, toxicity
 from reviewlake.sources.tables import load
 
 #: From this score on a document counts as toxic.
@@ -46,3 +46,29 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.toxicity_scores(docs, toxicity_model(spark, tables_dir))
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, and whether it counts as good."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.fit(docs, load(spark, tables_dir, "labels").where(_fold(3) != 1))
+    return quality.quality_scores(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = personal_data.personal_spans(load(spark, tables_dir, "documents").select("doc_id", "text"))
+    names = F.array(*[F.lit(k) for k in personal_data.KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.sort_array(F.concat("base", "added"))).alias("spans"))
