@@ -14,7 +14,7 @@ import numpy as np
 
 #: Bytes hashed at a time; the working arrays take about 40 bytes for each.
 BLOCK = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _GAP = re.compile(rb"[\x20\x09-\x0d]")
@@ -37,6 +37,17 @@ def _power(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
+def rolling(data: np.ndarray, size: int | np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the ``size`` bytes from every place on, or from ``starts`` on; pass them through ``mix``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * _power(BASE, len(data)), out=sums[1:])
+    back = _power(pow(BASE, -1, 1 << 64), len(data))
+    if starts is None:
+        n = max(0, len(data) - size + 1)
+        return (sums[size : size + n] - sums[:n]) * back[:n]
+    return (sums[starts + size] - sums[starts]) * back[starts]
+
+
 @dataclass
 class Run:
     """The words of several texts: text index, hash, and first and last byte + 1 in ``data``.
@@ -59,10 +70,7 @@ def _block(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside[1:-1] = ~_SPACE[raw]
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_VALUES[raw] * _power(_BASE, len(raw)), out=sums[1:])
-    back = _power(pow(_BASE, -1, 1 << 64), len(raw))
-    return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64)), starts, ends
+    return mix(rolling(raw, ends - starts, starts) + (ends - starts).astype(np.uint64)), starts, ends
 
 
 def runs(texts: Sequence[str | None], size: int | None = BLOCK) -> Iterator[Run]:
@@ -113,7 +121,7 @@ def sequences(words: np.ndarray, n: int) -> np.ndarray:
     n = min(n, len(words))
     out = np.full(len(words) - n + 1 if n else 0, n, np.uint64)
     for k in range(n):
-        out = mix(out * np.uint64(_BASE) + words[k : len(words) - n + 1 + k])
+        out = mix(out * np.uint64(BASE) + words[k : len(words) - n + 1 + k])
     return out
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import decontamination, jaccard_join, mixing, personal_data, quality, toxicity
+from reviewlake.llm import decontamination, jaccard_join, mixing, personal_data, quality, repeats, toxicity
 from reviewlake.sources.tables import load
 
 #: From this score on a document counts as toxic.
@@ -72,3 +72,11 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.sort_array(F.concat("base", "added"))).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats long strings of earlier ones, and a digest of the rest."""
+    found = repeats.without_repeats(load(spark, tables_dir, "documents"))
+    sizes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["size"])
+    return found.select("doc_id", "n_bytes", sizes.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
