@@ -18,7 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.components import components
@@ -27,11 +27,13 @@ from reviewlake.llm.storage import released, stored
 
 #: Shingles whose frequency steers the order. It affects the cost, never the result.
 COMMON = 100_000
+#: Up to so many pairs travel to all tasks (16 bytes each); more are joined by a shuffle.
+FEW = 1_000_000
 _NONE = np.zeros(0, np.uint64)
 
 
 def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most repeated shingles, sorted by hash, with their counts: at most ``COMMON``."""
+    """The most repeated shingles, at most ``COMMON``, sorted by hash, and their places from rare to common."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,9 +47,9 @@ def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     rows = (docs.select("text").mapInArrow(repeated, "shingle long, times long")
             .groupBy("shingle").agg(F.sum("times").alias("times"))
             .orderBy(F.desc("times"), "shingle").limit(COMMON).toPandas())
-    hashes, times = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["times"].to_numpy(np.int64)
+    hashes = rows["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], times[order]
+    return hashes[order], (len(hashes) - order).astype(np.uint64)
 
 
 def _name(own: np.ndarray, size: int = 0) -> np.uint64:
@@ -67,30 +69,36 @@ def _need(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: n shingles, ``node`` (hash of the set), ``grp`` (hash of size and prefix), ``prefix``."""
-    common, times = _common_shingles(docs, words)
+    """Per document: n shingles, ``node`` (hash of the set), ``grp`` (hash of size and prefix), ``prefix``
+    and ``last``, the place of the prefix's last shingle in the order of all shingles."""
+    common, places = _common_shingles(docs, words)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = len(batch)
-            n, node, group = np.zeros(rows, np.int64), np.zeros(rows, np.uint64), np.zeros(rows, np.uint64)
+            n, last = np.zeros(rows, np.int64), np.zeros(rows, np.int64)
+            node, group = np.zeros(rows, np.uint64), np.zeros(rows, np.uint64)
             prefixes = [_NONE] * rows
             for i, found in shingles(batch.column(1).to_pylist(), words):
                 own = np.unique(found)
                 n[i] = len(own)
                 node[i] = _name(own)
+                order = own >> np.uint64(2)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, own), len(common) - 1)
-                    own = own[np.argsort(np.where(common[at] == own, times[at], 0), kind="stable")]
+                    order = np.where(common[at] == own, np.uint64(1 << 62) + places[at], order)
+                    sort = np.argsort(order, kind="stable")
+                    own, order = own[sort], order[sort]
                 prefixes[i] = own[: len(own) - _need(len(own), percent) + 1]
+                last[i] = order[len(prefixes[i]) - 1]
                 group[i] = _name(prefixes[i], len(own))
             yield pa.record_batch(
                 [batch.column(0), pa.array(n), pa.array(node.view(np.int64), mask=n == 0),
-                 pa.array(group.view(np.int64)), _lists(prefixes)],
-                names=["doc_id", "n", "node", "grp", "prefix"])
+                 pa.array(group.view(np.int64)), pa.array(last), _lists(prefixes)],
+                names=["doc_id", "n", "node", "grp", "last", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        profile, "doc_id long, n long, node long, grp long, prefix array<long>")
+        profile, "doc_id long, n long, node long, grp long, last long, prefix array<long>")
 
 
 def _sets(texts: DataFrame, words: int) -> DataFrame:
@@ -106,67 +114,82 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("text").mapInArrow(sets, "node long, shingles array<long>")
 
 
-def _overlap(x: Column, y: Column, percent: int) -> Column:
-    """The overlap that sets of sizes x and y need: ``100 * both >= percent * either``."""
-    return F.ceil((x + y) * F.lit(percent) / F.lit(100 + percent) - F.lit(1e-9))
+def _shared_needed(a: Column, b: Column, percent: int) -> Column:
+    """How many shingles the prefixes of two similar sets share at least.
+
+    Sets of sizes x and y overlap in (x + y) * percent / (100 + percent) or more. Of that, what the prefixes
+    don't share lies behind the prefix that ends first, where ``_need`` - 1 shingles are left.
+    """
+    overlap = F.ceil((a["n"] + b["n"]) * F.lit(percent) / F.lit(100 + percent) - F.lit(1e-9))
+    ending = F.when(a["last"] <= b["last"], a["n"]).otherwise(b["n"])
+    return F.greatest(F.lit(1), overlap - F.ceil(ending * F.lit(percent) / 100) + 1)
 
 
-def _likely(x: Column, y: Column, shared: Column, percent: int) -> Column:
-    """Whether sets of sizes x and y that share so many prefix shingles can be similar.
+def _worth(a: Column, b: Column, percent: int) -> Column:
+    """Whether a shingle at these ranks can be the rarest that two similar sets share.
 
-    What the prefixes don't share must lie behind one of them, and less than ``_need`` lies there.
+    If prefixes must share s shingles, the rarest of them has s - 1 others behind it in both.
     """
-    behind = F.ceil(F.greatest(x, y) * F.lit(percent) / 100) - 1
-    return ((F.least(x, y) * 100 >= F.greatest(x, y) * percent)
-            & (shared >= _overlap(x, y, percent) - behind))
+    later = _shared_needed(a, b, percent) - 1
+    return ((F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent)
+            & (a["behind"] >= later) & (b["behind"] >= later))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    """The pairs (a, b) whose whole sets are similar. Only sets in a pair are moved, each to its pair."""
+    pairs = F.broadcast(pairs) if pairs.count() <= FEW else pairs
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs, "b")
     both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").where(
+    return left.join(right, ["a", "b"]).where(
         both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b")
 
 
+def _named(hits: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``hits`` with the component that each set belongs to so far."""
+    if known is None:
+        return hits.withColumn("component", F.col("set.node"))
+    return hits.join(known, F.col("set.node") == F.col("node"), "left").select(
+        "shingle", "set", F.coalesce("component", "set.node").alias("component"))
+
+
 def _connected(hits: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """(node, component) of all linked sets; ``hits`` has the shared prefix shingles of each set."""
     links = known = None
     for turn in count():
-        named = hits.withColumn("component", F.col("node")) if known is None else hits.join(
-            known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        named = stored(named, "jaccard-named")
+        named = stored(_named(hits, known), "jaccard-named")
+        # The first centre is the set that has most in common with others, as an original has with its copies.
+        draw = F.col("set.own") if turn == 0 else F.xxhash64("set.node", F.lit(turn))
         # Shingles whose sets are all connected already have nothing left to find.
         centres = stored(named.groupBy("shingle").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "n", "component")).alias("centre"),
+            F.min(F.struct(draw.alias("draw"), "set", "component")).alias("centre"),
         ).where("low <> high").select("shingle", "centre"), "jaccard-centres")
+        a, b = F.col("set"), F.col("centre.set")
         tried = stored(
-            named.join(centres, "shingle").where(F.col("component") != F.col("centre.component"))
-            .groupBy(F.col("node").alias("a"), F.col("centre.node").alias("b"))
-            .agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("x"), F.first("centre.n").alias("y"))
-            .where(_likely(F.col("x"), F.col("y"), F.col("shared"), percent))
-            .groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b"), "jaccard-tried")
+            named.join(centres, "shingle").where((F.col("component") != F.col("centre.component")))
+            .groupBy(a["node"].alias("a"), b["node"].alias("b"))
+            .agg(F.count(F.lit(1)).alias("shared"), F.first(_shared_needed(a, b, percent)).alias("needed"))
+            .where("shared >= needed").groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best"))
+            .select("a", "best.b"), "jaccard-tried")
         found = stored(_verified(tried, sets, percent), "jaccard-links")
         new, of = found.count(), tried.count()
         if new:
             links = found if links is None else links.union(found)
             known = components(links)
-        if new * 4 < of or not of:
+        if new * 10 <= of:
             break
     # What one shingle still holds apart: every pair that is not connected.
-    named = stored(hits.withColumn("component", F.col("node")) if known is None else hits.join(
-        known, "node", "left").withColumn("component", F.coalesce("component", "node")), "jaccard-named")
+    named = stored(_named(hits, known), "jaccard-named")
     apart = stored(named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low <> high").select("shingle"), "jaccard-apart")
     left = stored(named.join(apart, "shingle"), "jaccard-left")
-    other = left.select("shingle", F.col("node").alias("b"), F.col("n").alias("y"), F.col("component").alias("other"))
+    other = left.select("shingle", F.col("set").alias("other"), F.col("component").alias("apart"))
+    a, b = F.col("set"), F.col("other")
     pairs = stored(
-        left.join(other, "shingle").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("other")))
-        .groupBy(F.col("node").alias("a"), "b")
-        .agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("x"), F.first("y").alias("y"))
-        .where(_likely(F.col("x"), F.col("y"), F.col("shared"), percent)).select("a", "b"), "jaccard-pairs")
+        left.join(other, "shingle").where(
+            (a["node"] < b["node"]) & (F.col("component") != F.col("apart")) & _worth(a, b, percent))
+        .select(a["node"].alias("a"), b["node"].alias("b")).distinct(), "jaccard-pairs")
     found = stored(_verified(pairs, sets, percent), "jaccard-links")
     if not found.isEmpty():
         known = components(found if links is None else links.union(found))
@@ -185,19 +208,25 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     hashes.
     """
     profiles = stored(_profiles(docs, words, percent), "jaccard-profiles")
-    rows = stored(profiles.select("doc_id", "n", "node", "grp"), "jaccard-rows")
-    nodes = stored(rows.where("n > 0").groupBy("node", "n", "grp").agg(F.min("doc_id").alias("first_id")),
+    rows = stored(profiles.select("doc_id", "n", "node", "grp", "last"), "jaccard-rows")
+    nodes = stored(rows.where("n > 0").groupBy("node", "n", "grp", "last").agg(F.min("doc_id").alias("first_id")),
                    "jaccard-sets")
     groups = stored(profiles.where("n > 0").groupBy("grp").agg(
         F.first("prefix").alias("prefix"), (F.min("node") != F.max("node")).alias("several")), "jaccard-groups")
     released(profiles)
     entries = groups.select("grp", "several", F.explode("prefix").alias("shingle"))
     shared = stored(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.max("several").alias("several"))
-                    .where("times > 1 OR several").select("shingle"), "jaccard-shared")
-    hits = stored(entries.select("grp", "shingle").join(shared, "shingle")
-                  .join(nodes.select("grp", "node", "n"), "grp").select("shingle", "node", "n"), "jaccard-hits")
+                    .where("times > 1 OR several").select("shingle", "times"), "jaccard-shared")
+    found = entries.select("grp", "shingle").join(shared, "shingle").join(nodes.drop("first_id"), "grp")
+    # From the rarest on: ``behind`` counts the shared shingles after each one in its prefix.
+    rare_last = Window.partitionBy("node").orderBy(F.desc("times"), "shingle")
+    whole = Window.partitionBy("node")
+    prefix = F.col("n") - F.ceil(F.col("n") * F.lit(percent) / 100) + 1
+    hits = stored(found.select("shingle", "node", "n", "last", (F.row_number().over(rare_last) - 1).alias("behind"),
+                               (prefix - F.count(F.lit(1)).over(whole)).alias("own"))
+                  .select("shingle", F.struct("node", "n", "last", "behind", "own").alias("set")), "jaccard-hits")
     released(groups, shared)
-    wanted = nodes.join(hits.select("node").distinct(), "node", "left_semi").select("first_id")
+    wanted = nodes.join(hits.select("set.node").distinct(), "node", "left_semi").select("first_id")
     sets = stored(_sets(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"), words),
                   "jaccard-used")
     known = _connected(hits, sets, percent)
