@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import decontamination, jaccard_join, mixing, personal_data, quality, repeats, toxicity
+from reviewlake.llm import decontamination, jaccard_join, mixing, personal_data, quality, repeats, toxicity, vectors
 from reviewlake.sources.tables import load
 
 #: From this score on a document counts as toxic.
@@ -80,3 +80,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["size"])
     return found.select("doc_id", "n_bytes", sizes.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near copies of every embedding with its label, and whether it stays when copies go."""
+    return vectors.similar_vectors(load(spark, tables_dir, "embeddings"))
