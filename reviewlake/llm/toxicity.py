@@ -34,7 +34,10 @@ Model = dict[str, np.ndarray]
 
 def _start(known: np.ndarray, seed: int) -> Model:
     r = np.random.default_rng(seed)
-    s = lambda *shape: r.normal(0, 1, shape).astype(np.float32)
+
+    def s(*shape: int) -> np.ndarray:
+        return r.normal(0, 1, shape).astype(np.float32)
+
     return {"word": np.zeros((len(known) + 1, WIDTH), np.float32), "piece": 0.3 * s(PIECES, WIDTH),
             "in": 0.3 * s(2, 2 * WIDTH, 3 * STATES), "bias": np.zeros((2, 1, 3 * STATES), np.float32),
             "state": 0.3 * s(2, STATES, 3 * STATES), "look": 0.3 * s(2 * STATES),
