@@ -8,7 +8,8 @@ length. A bucket's identifier is a hash of its string, so a pointer to a later o
 Sorting every suffix of a corpus would move many times its size. Suffixes that start close together
 therefore share one entry, filed under the smallest q-gram bucket within their reach. Equal strings always
 meet under the same bucket. Entries alone in theirs are done; equal entries repeat as a whole; only entries
-that differ, at the edges of repeated passages, are refined to their single suffixes.
+that differ, at the edges of repeated passages, are refined to longer buckets, and what still meets there to
+single suffixes.
 """
 
 from __future__ import annotations
@@ -101,25 +102,68 @@ def _entries(docs: DataFrame, length: int) -> DataFrame:
         entries, "bucket long, whole long, doc_id long, start int, size int")
 
 
-def _suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """The single suffixes of the runs in ``runs``: their refined bucket, document and start."""
+def _halves(low: np.ndarray, start: int, size: int, length: int, q: int) -> Iterator[tuple[int, int, int, int]]:
+    """Parts of a run whose strings all hold one stretch: first place, number, and the stretch's ends.
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each string holds its run's smallest q-gram, so it also holds either the bytes behind that q-gram or
+    those before it, about half of its length in both cases. ``low`` has the document's q-grams.
+    """
+    reach, done = length - q, start
+    own = low[start : start + size + reach]
+    half = (reach + 1) // 2
+    for at in np.flatnonzero(own == own.min()) + start:
+        first, last = max(done, at - reach), min(at, start + size - 1)
+        near = max(first, at - half + 1)
+        if near <= last:
+            yield near, last - near + 1, at, at - half + 1 + length
+        if first < near and first <= last:
+            yield first, min(near, last + 1) - first, at - half, at + q
+        done = max(done, at + 1)
+
+
+def _refined_runs(docs: DataFrame, length: int) -> DataFrame:
+    """Parts of the runs in ``runs`` under buckets of longer strings, with the bytes they hold."""
+    q = -(-length // 4)
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, rows, places = [], [], []
+            rows, buckets, starts, held = [], [], [], []
             for i, runs in enumerate(batch.column(2).to_pylist()):
-                data = np.frombuffer(batch.column(1)[i].as_py().encode("utf-8", "surrogatepass"), np.uint8)
-                for start, size in ((run["start"], run["size"]) for run in runs):
-                    found.append(refined(data[start : start + size + length - 1], length))
-                    rows.append(np.full(size, i))
-                    places.append(np.arange(start, start + size, dtype=np.int32))
-            if found:
+                text = batch.column(1)[i].as_py().encode("utf-8", "surrogatepass")
+                data = np.frombuffer(text, np.uint8)
+                low = mix(rolling(data, q))
+                parts = np.array([x for run in runs for x in _halves(low, run["start"], run["size"], length, q)])
+                buckets.append(mix(rolling(data, parts[:, 3] - parts[:, 2], parts[:, 2])))
+                rows.append(np.full(len(parts), i))
+                starts.append(parts[:, 0])
+                held += [text[a : a + n + length - 1] for a, n in parts[:, :2].tolist()]
+            if rows:
                 yield pa.record_batch(
-                    [pa.array(np.concatenate(found).view(np.int64)),
-                     batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places))],
-                    names=["bucket", "doc_id", "start"])
+                    [pa.array(np.concatenate(buckets).view(np.int64)), batch.column(0).take(pa.array(np.concatenate(rows))),
+                     pa.array(np.concatenate(starts).astype(np.int32)), pa.array(held, pa.binary())],
+                    names=["bucket", "doc_id", "start", "held"])
+
+    return docs.select("doc_id", "text", "runs").mapInArrow(
+        refine, "bucket long, doc_id long, start int, held binary")
+
+
+def _suffixes(parts: DataFrame, length: int) -> DataFrame:
+    """The single suffixes of ``parts``: their bucket once refined to whole strings, document and start."""
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                held = batch.column(2).to_pylist()
+                sizes = np.array([len(h) - length + 1 for h in held])
+                begins = np.cumsum([0, *map(len, held)])[:-1]
+                rows = np.repeat(np.arange(len(held)), sizes)
+                nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                found = refined(np.frombuffer(b"".join(held), np.uint8), length)[begins[rows] + nth]
+                starts = batch.column(1).to_numpy()[rows] + nth
+                yield pa.record_batch([pa.array(found.view(np.int64)), batch.column(0).take(pa.array(rows)),
+                                       pa.array(starts.astype(np.int32))], names=["bucket", "doc_id", "start"])
 
-    return docs.select("doc_id", "text", "runs").mapInArrow(suffixes, "bucket long, doc_id long, start int")
+    return parts.select("doc_id", "start", "held").mapInArrow(suffixes, "bucket long, doc_id long, start int")
 
 
 def _repeated(docs: DataFrame, length: int) -> DataFrame:
@@ -138,7 +182,10 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
     copies = hits.join(again, ["bucket", "whole"]).where(place != F.col("first")).select("doc_id", "start", "size")
     edges = strings.where("mixed").select("first.doc_id", F.struct("first.start", "size").alias("run")).groupBy(
         "doc_id").agg(F.collect_list("run").alias("runs"))
-    single = stored(_suffixes(docs.join(edges, "doc_id"), length), "repeats-suffixes")
+    parts = stored(_refined_runs(docs.join(edges, "doc_id"), length), "repeats-parts")
+    met = stored(parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "repeats-met")
+    single = stored(_suffixes(parts.join(met, "bucket"), length), "repeats-suffixes")
+    released(parts)
     first = stored(single.groupBy("bucket").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1").select("bucket", "first"), "repeats-first")
     return copies.union(single.join(first, "bucket").where(place != F.col("first"))
