@@ -15,13 +15,16 @@ import numpy as np
 #: Tokens that each token looks back on, itself included.
 SPAN = 32
 WIDTH, LOOK, CLASSES = 24, 8, 96
+#: Weight of the corpus-wide counts beside those after one class, in tokens.
+SMOOTH = 20
 
 Weights = dict[str, np.ndarray]
 
 
 @dataclass
 class Model:
-    """``kind`` is each token's class, ``share`` its natural log probability within it."""
+    """``kind`` is each token's class, and ``share`` its natural log probability within that class after each
+    class of the token before."""
 
     weights: Weights
     kind: np.ndarray
@@ -53,23 +56,24 @@ def blocks(texts: Sequence[np.ndarray], end: int, none: int) -> tuple[np.ndarray
 
 
 def _band(bias: np.ndarray) -> np.ndarray:
-    """Attention bias by distance; -1e4 for later tokens and for those too far back."""
+    """Weight of each distance; 0 for later tokens and for those too far back."""
     back = np.arange(SPAN)[:, None] + SPAN - np.arange(2 * SPAN)
-    return np.where((back >= 0) & (back < SPAN), bias[np.clip(back, 0, SPAN - 1)], -1e4).astype(np.float32)
+    return np.where((back >= 0) & (back < SPAN), np.exp(bias[np.clip(back, 0, SPAN - 1)]), 0).astype(np.float32)
 
 
-def _attend(w: Weights, inputs: np.ndarray, none: int) -> dict[str, np.ndarray]:
+def _attend(w: Weights, inputs: np.ndarray) -> dict[str, np.ndarray]:
+    """What each token of the later half finds. The last column of ``token`` is 1, and 0 for no token, whose
+    row is all zeros: it adds up the weights."""
     x = w["token"][inputs]
-    own = x[:, SPAN:]
-    q, k = own @ w["ask"], x @ w["key"]
-    scores = q @ k.transpose(0, 2, 1)
-    scores += _band(w["near"])
-    scores += np.where(inputs == none, np.float32(-1e4), np.float32(0))[:, None]
-    np.minimum(scores, 60, out=scores)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(-1, keepdims=True) + 1e-20
-    found = scores @ x
-    return {"x": x, "q": q, "k": k, "weight": scores, "found": found, "both": np.concatenate([own, found], -1)}
+    q, k = x[:, SPAN:, :WIDTH] @ w["ask"], x[..., :WIDTH] @ w["key"]
+    weight = q @ k.transpose(0, 2, 1)
+    np.minimum(weight, 60, out=weight)
+    np.exp(weight, out=weight)
+    weight *= _band(w["near"])
+    found = weight @ x
+    total = found[..., WIDTH:] + np.float32(1e-20)
+    both = np.concatenate([x[:, SPAN:, :WIDTH], found[..., :WIDTH] / total], -1)
+    return {"x": x[..., :WIDTH], "real": x[..., WIDTH], "q": q, "k": k, "weight": weight, "total": total, "both": both}
 
 
 def log_shares(model: Model, inputs: np.ndarray, targets: np.ndarray, none: int) -> np.ndarray:
@@ -77,12 +81,13 @@ def log_shares(model: Model, inputs: np.ndarray, targets: np.ndarray, none: int)
     w, out = model.weights, np.zeros(targets.shape, np.float32)
     for k in range(0, len(inputs), 256):
         some = targets[k : k + 256]
-        logits = _attend(w, inputs[k : k + 256], none)["both"] @ w["out"]
+        logits = _attend(w, inputs[k : k + 256])["both"] @ w["out"]
         logits += w["base"]
         np.minimum(logits, 60, out=logits)
         picked = np.take_along_axis(logits, model.kind[some][..., None], -1)[..., 0]
         np.exp(logits, out=logits)
-        out[k : k + 256] = np.where(some == none, 0, picked - np.log(logits.sum(-1)) + model.share[some])
+        share = model.share[model.kind[inputs[k : k + 256, SPAN:]], some]
+        out[k : k + 256] = np.where(some == none, 0, picked - np.log(logits.sum(-1)) + share)
     return out
 
 
@@ -91,18 +96,18 @@ def _classes(texts: Sequence[np.ndarray], size: int, seed: int) -> np.ndarray:
     r = np.random.default_rng(seed)
     flat = np.concatenate([*[np.append(t, size - 2) for t in texts], [size - 2]]).astype(np.int64)
     counts = np.bincount(flat, minlength=size)
-    common = np.argsort(-counts, kind="stable")[:256]
+    common = np.argsort(-counts, kind="stable")[:128]
     column = np.full(size, -1)
-    column[common] = np.arange(256)
+    column[common] = np.arange(128)
     seen = np.flatnonzero(counts)
     row = np.zeros(size, np.int64)
     row[seen] = np.arange(len(seen))
-    near = np.zeros((len(seen), 512), np.float32)
+    near = np.zeros((len(seen), 256), np.float32)
     for side, (token, other) in enumerate(((flat[1:], flat[:-1]), (flat[:-1], flat[1:]))):
         real = column[other] >= 0
-        near += np.bincount(row[token[real]] * 512 + column[other[real]] + 256 * side,
+        near += np.bincount(row[token[real]] * 256 + column[other[real]] + 128 * side,
                             minlength=near.size).reshape(near.shape)
-    near = np.sqrt(near) @ r.normal(0, 1, (512, 48)).astype(np.float32)
+    near = np.sqrt(near) @ r.normal(0, 1, (256, 48)).astype(np.float32)
     near /= np.linalg.norm(near, axis=1, keepdims=True) + 1e-6
     weight = np.sqrt(counts[seen])
     centre = near[r.choice(len(seen), CLASSES - 1, p=weight / weight.sum(), replace=len(seen) < CLASSES)]
@@ -116,9 +121,23 @@ def _classes(texts: Sequence[np.ndarray], size: int, seed: int) -> np.ndarray:
     return out
 
 
+def _shares(texts: Sequence[np.ndarray], counts: np.ndarray, kind: np.ndarray, end: int) -> np.ndarray:
+    """Log probability of each token within its class, after each class (classes, tokens)."""
+    size = len(counts)
+    flat = np.concatenate([np.array([end]), *[np.append(t, end) for t in texts]]).astype(np.int64)
+    pairs = np.bincount(kind[flat[:-1]] * size + flat[1:], minlength=CLASSES * size).reshape(CLASSES, size)
+    alone = (counts + 0.5) / np.bincount(kind[:-1], counts + 0.5, CLASSES)[kind[:-1]]
+    out = np.zeros((CLASSES, size + 1), np.float32)
+    for before, seen in enumerate(pairs):
+        total = np.bincount(kind[:-1], seen, CLASSES)[kind[:-1]]
+        out[before, :-1] = np.log((seen + SMOOTH * alone) / (total + SMOOTH))
+    return out
+
+
 def _gradients(w: Weights, inputs: np.ndarray, kinds: np.ndarray, none: int) -> tuple[Weights, float]:
     """Gradients of the mean log loss over targets of class 0 and up."""
-    c = _attend(w, inputs, none)
+    c = _attend(w, inputs)
+    c["weight"] = c["weight"] * c["real"][:, None] / c["total"]
     logits = c["both"] @ w["out"] + w["base"]
     p = np.exp(logits - logits.max(-1, keepdims=True))
     p /= p.sum(-1, keepdims=True)
@@ -141,16 +160,16 @@ def _gradients(w: Weights, inputs: np.ndarray, kinds: np.ndarray, none: int) ->
     d_x += d_k @ w["key"].T
     d_x[:, SPAN:] += both[..., :WIDTH] + d_q @ w["ask"].T
     g["token"] = np.zeros_like(w["token"])
-    np.add.at(g["token"], inputs.ravel(), d_x.reshape(-1, WIDTH))
+    np.add.at(g["token"][:, :WIDTH], inputs.ravel(), d_x.reshape(-1, WIDTH))
+    g["token"][none] = 0
     return g, float(loss)
 
 
-def train(texts: Sequence[np.ndarray], counts: np.ndarray, end: int, steps: int = 900, seed: int = 11) -> Model:
+def train(texts: Sequence[np.ndarray], counts: np.ndarray, end: int, steps: int = 1200, seed: int = 11) -> Model:
     """Fit to token sequences; ``counts`` has each token's number in the whole training corpus."""
     size, none, r = len(counts) + 1, len(counts), np.random.default_rng(seed)
     kind = _classes(texts, size, seed)
-    total = np.bincount(kind[:-1], counts + 0.5, CLASSES)
-    share = np.append(np.log((counts + 0.5) / total[kind[:-1]]), 0).astype(np.float32)
+    share = _shares(texts, counts, kind, end)
 
     def s(scale: float, *shape: int) -> np.ndarray:
         return r.normal(0, scale, shape).astype(np.float32)
@@ -158,6 +177,8 @@ def train(texts: Sequence[np.ndarray], counts: np.ndarray, end: int, steps: int
     w = {"token": s(0.3, size, WIDTH), "ask": s(0.3, WIDTH, LOOK), "key": s(0.3, WIDTH, LOOK),
          "near": np.linspace(0, -2, SPAN, dtype=np.float32), "out": s(0.1, 2 * WIDTH, CLASSES),
          "base": np.log(np.bincount(kind[:-1], counts, CLASSES) / max(1, counts.sum()) + 1e-6).astype(np.float32)}
+    w["token"] = np.append(w["token"], np.ones((size, 1), np.float32), 1)
+    w["token"][none] = 0
     inputs, targets = blocks(texts, end, none)
     kinds = np.where(targets == none, -1, kind[targets])
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))

@@ -240,3 +240,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     return rows.join(named, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """``docs``, all of its columns, with the smallest doc_id of each group of ``similar_groups`` only.
+
+    Rows are known by their doc_id: those that share one stay or go together, and rows without one stay.
+    """
+    copies = stored(similar_groups(docs.select("doc_id", "text"), words, percent)
+                    .where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "jaccard-removed")
+    removed = (F.broadcast(copies) if copies.count() <= FEW else copies).withColumnRenamed("doc_id", "removed_id")
+    return docs.join(removed, F.col("doc_id") == F.col("removed_id"), "left_anti")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import decontamination, jaccard_join, mixing, personal_data, quality, repeats, toxicity, vectors
+from reviewlake.llm import decontamination, jaccard_join, language_model, mixing, personal_data, quality, repeats, toxicity, vectors
 from reviewlake.sources.tables import load
 
 #: From this score on a document counts as toxic.
@@ -85,3 +87,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near copies of every embedding with its label, and whether it stays when copies go."""
     return vectors.similar_vectors(load(spark, tables_dir, "embeddings"))
+
+
+def document_likelihoods(
+    spark: SparkSession, tables_dir: str, vocabulary: str = "byte_bpe_multi_50k.tiktoken",
+) -> DataFrame:
+    """How likely every document is to a language model; ``vocabulary`` lies in the folder TOKENIZER_DIR."""
+    ranks = language_model.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs, docs.where(_fold(5) != 1), ranks).withColumn("held_out", _fold(5) == 1)

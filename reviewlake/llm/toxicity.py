@@ -180,7 +180,7 @@ def _step(m: Model, known: np.ndarray, run: Run, labels: np.ndarray, weights: np
     return g, float(loss)
 
 
-def train(texts: Sequence[str], labels: np.ndarray, rounds: int = 6, batch: int = 64, seed: int = 3) -> Model:
+def train(texts: Sequence[str], labels: np.ndarray, steps: int = 400, batch: int = 64, seed: int = 3) -> Model:
     """Fit the network to labelled texts (1: toxic) with Adam; both labels weigh the same together."""
     found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.unique(w) for _, w in words(texts)]]),
                              return_counts=True)
@@ -189,7 +189,8 @@ def train(texts: Sequence[str], labels: np.ndarray, rounds: int = 6, batch: int
     first = {k: np.zeros_like(v) for k, v in m.items()}
     second = {k: np.zeros_like(v) for k, v in m.items()}
     share = np.clip(labels.mean(), 0.01, 0.99) if len(labels) else 0.5
-    turn, total = 0, rounds * -(-len(texts) // batch)
+    turn, rounds = 0, -(-steps // -(-len(texts) // batch)) if len(texts) else 0
+    total = rounds * -(-len(texts) // batch)
     for _ in range(rounds):
         order = r.permutation(len(texts))
         for k in range(0, len(order), batch):
