@@ -13,7 +13,7 @@ family of thousands of near copies costs a few comparisons per document instead
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -135,14 +135,17 @@ def _worth(a: Column, b: Column, percent: int) -> Column:
             & (a["behind"] >= later) & (b["behind"] >= later))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar. Only sets in a pair are moved, each to its pair."""
+def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar. Only sets in a pair are made, and moved to their pairs."""
+    sets = sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
     pairs = F.broadcast(pairs) if pairs.count() <= FEW else pairs
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs, "b")
     both = F.size(F.array_intersect("x", "y"))
-    return left.join(right, ["a", "b"]).where(
-        both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b")
+    found = stored(left.join(right, ["a", "b"]).where(
+        both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b"), "jaccard-links")
+    released(sets)
+    return found
 
 
 def _named(hits: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -153,7 +156,7 @@ def _named(hits: DataFrame, known: DataFrame | None) -> DataFrame:
         "shingle", "set", F.coalesce("component", "set.node").alias("component"))
 
 
-def _connected(hits: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _connected(hits: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """(node, component) of all linked sets; ``hits`` has the shared prefix shingles of each set."""
     links = known = None
     for turn in count():
@@ -172,8 +175,9 @@ def _connected(hits: DataFrame, sets: DataFrame, percent: int) -> DataFrame | No
             .agg(F.count(F.lit(1)).alias("shared"), F.first(_shared_needed(a, b, percent)).alias("needed"))
             .where("shared >= needed").groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best"))
             .select("a", "best.b"), "jaccard-tried")
-        found = stored(_verified(tried, sets, percent), "jaccard-links")
+        found = _verified(tried, sets_of, percent)
         new, of = found.count(), tried.count()
+        released(named, centres, tried)
         if new:
             links = found if links is None else links.union(found)
             known = components(links)
@@ -190,7 +194,7 @@ def _connected(hits: DataFrame, sets: DataFrame, percent: int) -> DataFrame | No
         left.join(other, "shingle").where(
             (a["node"] < b["node"]) & (F.col("component") != F.col("apart")) & _worth(a, b, percent))
         .select(a["node"].alias("a"), b["node"].alias("b")).distinct(), "jaccard-pairs")
-    found = stored(_verified(pairs, sets, percent), "jaccard-links")
+    found = _verified(pairs, sets_of, percent)
     if not found.isEmpty():
         known = components(found if links is None else links.union(found))
     return known
@@ -226,10 +230,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
                                (prefix - F.count(F.lit(1)).over(whole)).alias("own"))
                   .select("shingle", F.struct("node", "n", "last", "behind", "own").alias("set")), "jaccard-hits")
     released(groups, shared)
-    wanted = nodes.join(hits.select("set.node").distinct(), "node", "left_semi").select("first_id")
-    sets = stored(_sets(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"), words),
-                  "jaccard-used")
-    known = _connected(hits, sets, percent)
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        ids = stored(nodes.join(wanted, "node", "left_semi").select("first_id").distinct(), "jaccard-wanted")
+        ids = F.broadcast(ids) if ids.count() <= FEW else ids
+        return stored(_sets(docs.join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"), words),
+                      "jaccard-compared")
+
+    known = _connected(hits, sets_of, percent)
     if known is None:
         named = nodes.select("node", F.col("first_id").alias("component_id"))
     else:
