@@ -188,8 +188,10 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
     released(parts)
     first = stored(single.groupBy("bucket").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1").select("bucket", "first"), "repeats-first")
-    return copies.union(single.join(first, "bucket").where(place != F.col("first"))
-                        .select("doc_id", "start", F.lit(1).alias("size")))
+    found = stored(copies.union(single.join(first, "bucket").where(place != F.col("first"))
+                                .select("doc_id", "start", F.lit(1).alias("size"))), "repeats-found")
+    released(shared, hits, strings, met, single, first)
+    return found
 
 
 def _own_repeats(buckets: np.ndarray) -> np.ndarray:
