@@ -37,7 +37,7 @@ def blocks(texts: Sequence[np.ndarray], end: int, none: int) -> tuple[np.ndarray
     Windows overlap by half, so each token is predicted once, from ``SPAN`` tokens before it. A text starts
     after ``end`` and ends with it; ``none`` fills what lies outside.
     """
-    sizes = np.array([len(t) + 1 for t in texts])
+    sizes = np.array([len(t) + 1 for t in texts], np.int64)
     padded = -(-sizes // SPAN) * SPAN
     begins = np.cumsum(padded) - padded
     inputs = np.full(padded.sum(), none, np.int32)
@@ -199,4 +199,4 @@ def score(model: Model, texts: Sequence[np.ndarray], end: int) -> Iterator[float
     inputs, targets = blocks(texts, end, none)
     found = log_shares(model, inputs, targets, none).sum(1, dtype=np.float64)
     begins = np.cumsum([0, *[-(-(len(t) + 1) // SPAN) for t in texts]])[:-1]
-    yield from np.add.reduceat(found, begins) / np.log(10) if len(texts) else ()
+    yield from np.add.reduceat(found, begins.astype(np.int64)) / np.log(10) if len(texts) else ()

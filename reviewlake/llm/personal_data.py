@@ -77,7 +77,8 @@ def _around(text: str, start: int, end: int) -> list[str]:
     """The lexical patterns of a span: two words before it, and one on each side."""
     before = text[max(0, start - 60) : start].lower().split()[-2:]
     after = text[end : end + 30].lower().split()[:1]
-    return [" ".join(before) + " _"] * (len(before) == 2) + [f"{before[-1]} _ {after[0]}"] * bool(before and after)
+    both = [f"{before[-1]} _ {after[0]}"] if before and after else []
+    return [" ".join(before) + " _", *both] if len(before) == 2 else both
 
 
 _SPAN = "struct<kind:int,start:int,end:int>"
