@@ -96,18 +96,18 @@ def _classes(texts: Sequence[np.ndarray], size: int, seed: int) -> np.ndarray:
     r = np.random.default_rng(seed)
     flat = np.concatenate([*[np.append(t, size - 2) for t in texts], [size - 2]]).astype(np.int64)
     counts = np.bincount(flat, minlength=size)
-    common = np.argsort(-counts, kind="stable")[:128]
+    common = np.argsort(-counts, kind="stable")[:64]
     column = np.full(size, -1)
-    column[common] = np.arange(128)
+    column[common] = np.arange(64)
     seen = np.flatnonzero(counts)
     row = np.zeros(size, np.int64)
     row[seen] = np.arange(len(seen))
-    near = np.zeros((len(seen), 256), np.float32)
+    near = np.zeros((len(seen), 128), np.float32)
     for side, (token, other) in enumerate(((flat[1:], flat[:-1]), (flat[:-1], flat[1:]))):
         real = column[other] >= 0
-        near += np.bincount(row[token[real]] * 256 + column[other[real]] + 128 * side,
+        near += np.bincount(row[token[real]] * 128 + column[other[real]] + 64 * side,
                             minlength=near.size).reshape(near.shape)
-    near = np.sqrt(near) @ r.normal(0, 1, (256, 48)).astype(np.float32)
+    near = np.sqrt(near) @ r.normal(0, 1, (128, 48)).astype(np.float32)
     near /= np.linalg.norm(near, axis=1, keepdims=True) + 1e-6
     weight = np.sqrt(counts[seen])
     centre = near[r.choice(len(seen), CLASSES - 1, p=weight / weight.sum(), replace=len(seen) < CLASSES)]
@@ -127,7 +127,7 @@ def _shares(texts: Sequence[np.ndarray], counts: np.ndarray, kind: np.ndarray, e
     flat = np.concatenate([np.array([end]), *[np.append(t, end) for t in texts]]).astype(np.int64)
     pairs = np.bincount(kind[flat[:-1]] * size + flat[1:], minlength=CLASSES * size).reshape(CLASSES, size)
     alone = (counts + 0.5) / np.bincount(kind[:-1], counts + 0.5, CLASSES)[kind[:-1]]
-    out = np.zeros((CLASSES, size + 1), np.float32)
+    out = np.zeros((CLASSES, size + 1), np.float16)
     for before, seen in enumerate(pairs):
         total = np.bincount(kind[:-1], seen, CLASSES)[kind[:-1]]
         out[before, :-1] = np.log((seen + SMOOTH * alone) / (total + SMOOTH))

@@ -22,9 +22,9 @@ from reviewlake.llm.hashing import Run, runs
 from reviewlake.llm.storage import stored
 
 #: Training documents that the network is fitted on at most.
-SAMPLE = 3000
+SAMPLE = 1500
 #: Words whose counts travel to every task; the counts of all others are joined.
-COMMON = 1_000_000
+COMMON = 500_000
 #: Distinct words that a task holds at once.
 HELD = 1_000_000
 
@@ -102,8 +102,7 @@ def _counts(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
 
 def _texts_ids(texts: Sequence[str | None], ranks: Ranks) -> list[np.ndarray]:
-    subwords = Subwords(ranks)
-    return [ids for run in runs(texts) for ids in _sequences(run, subwords)[0]]
+    return [ids for run in runs(texts) for ids in _sequences(run, Subwords(ranks))[0]]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, ranks: Ranks, sample: int = SAMPLE) -> DataFrame:
