@@ -83,8 +83,8 @@ def to_type(c: Column, source: T.DataType, target: T.DataType) -> Column:
 def utc_text(ts: Column | str) -> Column:
     """A timestamp as UTC text ``yyyy-MM-dd HH:mm:ss`` plus its fraction without trailing zeros.
 
-    Independent of the session time zone: the instant is first read as wall-clock time in the
-    session zone, then moved to UTC.
+    Independent of the session time zone: the text is counted from the epoch, so two instants an hour
+    apart differ even where clocks go back.
     """
-    wall = _col(ts).cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), wall).cast("string")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch).cast("string")

@@ -39,7 +39,7 @@ def _term_frequencies(rows: DataFrame, keep: list[str], num_features: int) -> Da
     return hashed.transform(tokens.transform(rows)).select(*keep, "_tf").checkpoint()
 
 
-def rating_from_text(bronze: DataFrame, num_features: int = 1 << 16, max_iter: int = 25) -> DataFrame:
+def rating_from_text(bronze: DataFrame, num_features: int = 1 << 18, max_iter: int = 50) -> DataFrame:
     """Train a multinomial model of star rating from headline and body; score every review.
 
     Output: review_id, star_rating, predicted_rating, holdout (true for rows not trained on).
@@ -50,7 +50,7 @@ def rating_from_text(bronze: DataFrame, num_features: int = 1 << 16, max_iter: i
         "_label", (F.col("star_rating") - 1).cast("double")
     )
     training = labeled.where(~F.col("holdout"))
-    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2).fit(training)
+    idf = IDF(inputCol="_tf", outputCol="_features").fit(training)
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
                             maxIter=max_iter, regParam=0.01)
     model = lr.fit(idf.transform(training))
@@ -61,7 +61,7 @@ def rating_from_text(bronze: DataFrame, num_features: int = 1 << 16, max_iter: i
     )
 
 
-def helpful_from_text(bronze: DataFrame, num_features: int = 1 << 16, max_iter: int = 25) -> DataFrame:
+def helpful_from_text(bronze: DataFrame, num_features: int = 1 << 18, max_iter: int = 50) -> DataFrame:
     """Train a model of whether a review gets any helpful vote, from its text and rating.
 
     The rating enters as one more term of the text (``starrating5``; ``starrating`` alone when
@@ -78,7 +78,7 @@ def helpful_from_text(bronze: DataFrame, num_features: int = 1 << 16, max_iter:
     tf = _term_frequencies(rows, ["review_id", "helpful", "holdout"], num_features)
     labeled = tf.where(F.col("helpful").isNotNull()).withColumn("_label", F.col("helpful").cast("double"))
     training = labeled.where(~F.col("holdout"))
-    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2).fit(training)
+    idf = IDF(inputCol="_tf", outputCol="_features").fit(training)
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=max_iter, regParam=0.01)
     model = lr.fit(idf.transform(training))
     scored = model.transform(idf.transform(tf))

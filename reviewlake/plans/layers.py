@@ -85,11 +85,12 @@ FROM bronze_reviews b LEFT JOIN customer_file c ON b.customer_id = c.customer_id
 SILVER_ROWS_SQL = q.SILVER_ROWS_SQL
 
 
-def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build or update the customer dimension: merge silver's latest records by customer id."""
+def dim_customer(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Build the customer dimension, or update the one at ``root``: merge silver's latest records by
+    customer id."""
     from reviewlake.plans.maintain import maintain_dimension
 
-    root = run_folder(spark, "dim_customer")
+    root = root or run_folder(spark, "dim_customer")
     return maintain_dimension(spark, marts.dim_customer(silver_rows(spark, tables_dir)), root,
                               key="customer_id")
 
@@ -238,11 +239,10 @@ def register_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def relocate_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the bronze layer to a corrected path, check both row counts, keep the source."""
-    root = run_folder(spark, "relocate_layer")
-    source = f"{root}/bronze/reveiws"
-    files.write_table(_bronze(spark, tables_dir), source)
-    moved = files.relocate(spark, source, f"{root}/bronze/reviews")
+    """Copy the bronze layer to a new path, check and print both row counts, keep the source."""
+    source, target = tables.table_path(tables_dir, tables.BRONZE_REVIEWS), run_folder(spark, "relocate_layer") + "/reviews"
+    moved = files.relocate(spark, source, target)
+    print(f"{source}: {moved.source_rows} rows; {target}: {moved.copy_rows} rows")
     return moved.copy
 
 
@@ -252,10 +252,9 @@ BRONZE_ROWS_SQL = "SELECT * FROM bronze_reviews"
 def raw_topic_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declare a table over the unsplit topic dump and cut each value into 15 text fields in SQL."""
     root = run_folder(spark, "raw_topic")
-    files.write_table(tables.load(spark, tables_dir, tables.REVIEW_MESSAGES), f"{root}/review_messages")
     catalog.create_namespace(spark, "raw", f"{root}/_catalog/raw.db")
     catalog.declare_external_table(spark, "raw.review_messages", schemas.TOPIC_ENVELOPE,
-                                   f"{root}/review_messages")
+                                   tables.table_path(tables_dir, tables.REVIEW_MESSAGES))
     fields = ", ".join(
         f"split_part(CAST(value AS STRING), '\\t', {i + 1}) AS {c}"
         for i, c in enumerate(schemas.REVIEW_COLUMNS)
@@ -299,7 +298,7 @@ def synthesize_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = run_folder(spark, "synthesize_customers") + "/customers"
     files.write_delimited(synth(tables.load(spark, tables_dir, tables.REVIEW_FILE), seed=42), out)
-    return files.read_delimited(spark, out, schema=schemas.CUSTOMER, compression="gzip")
+    return files.read_delimited(spark, out, schema=schemas.CUSTOMER, compression="gzip", empty=files.EMPTY)
 
 
 def layer_row_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,11 +15,11 @@ from reviewlake import schemas
 from reviewlake.sources import tables, topic
 from reviewlake.streaming import jobs
 from reviewlake.streaming.upsert import serving_view
-from reviewlake.workspace import ensure_checkpoint_dir, run_folder
+from reviewlake.workspace import run_folder
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic.read_topic_folder_stream(spark, tables_dir, f"{tables.REVIEW_MESSAGES}.parquet")
+    return tables.load_stream(spark, tables_dir, tables.REVIEW_MESSAGES)
 
 
 def _bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,19 +38,10 @@ def bronze_reviews_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_silver(spark: SparkSession, tables_dir: str, root: str) -> str:
-    """Stream the bronze table into silver under ``root``; returns the silver folder.
-
-    Customers holding at least 1% of the bronze rows already landed are joined through a
-    broadcast of their own rows, since streaming micro-batches get no run-time skew handling.
-    """
-    from reviewlake.operators.joins import hot_keys
-
-    ensure_checkpoint_dir(spark)
+    """Stream the bronze table into silver under ``root``; returns the silver folder."""
     path = f"{root}/silver"
-    landed = tables.load(spark, tables_dir, tables.BRONZE_REVIEWS)
-    hot = hot_keys(landed, "customer_id", 0.01).checkpoint()
     jobs.silver_from_bronze(_bronze_stream(spark, tables_dir), _customers(spark, tables_dir),
-                            path, f"{root}/_checkpoints/silver", hot_customers=hot)
+                            path, f"{root}/_checkpoints/silver")
     return path
 
 

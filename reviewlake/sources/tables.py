@@ -41,10 +41,10 @@ def load_stream(
 ) -> DataFrame:
     """Tail one table as a file stream under its declared schema.
 
-    A file stream source watches a folder, so the folder is watched with a file-name filter
-    that admits only this table's file (or the part files of this table's folder).
+    The path is a pattern that only this table matches, so the stream reads a single file and the
+    part files of a folder alike.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")

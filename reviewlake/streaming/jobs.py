@@ -126,7 +126,7 @@ def reviewer_sessions(
     envelopes: DataFrame, out_path: str, checkpoint: str, gap: str = "30 minutes",
     delay: str = "1 hour",
 ) -> StreamingQuery:
-    """Activity sessions per message key: messages closer than ``gap`` in producer time share a
+    """Activity sessions per message key: messages less than ``gap`` apart in producer time share a
     session, which ends ``gap`` after its last message. State holds one open session per key,
     not the key's messages. Sessions are merged within each partition before the shuffle (the
     setting is captured when the query starts and restored afterwards)."""
@@ -134,10 +134,10 @@ def reviewer_sessions(
         utf8("key").alias("customer_id"), "timestamp"
     )
     agg = (keyed.withWatermark("timestamp", delay)
-           .groupBy("customer_id", F.session_window("timestamp", gap).alias("s"))
+           .groupBy("customer_id", F.session_window("timestamp", f"{gap} -1 microseconds").alias("s"))
            .agg(F.count(F.lit(1)).alias("message_count")))
     out = agg.select("customer_id", F.col("s.start").alias("session_start"),
-                     F.col("s.end").alias("session_end"), "message_count")
+                     (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "message_count")
     spark = envelopes.sparkSession
     previous = spark.conf.get(LOCAL_SESSION_MERGE, None)
     spark.conf.set(LOCAL_SESSION_MERGE, "true")

@@ -198,17 +198,39 @@ def test_near_duplicates_pairs_are_true(spark, request, which):
     bodies = {}
     for rid, body in _bronze_rows(tables_dir, ["review_id", "review_body"]):
         if rid is not None and body is not None:
-            norm = " ".join(body.lower().split())
-            bodies.setdefault(rid, norm)
-            bodies[rid] = min(bodies[rid], norm)
+            bodies.setdefault(rid, set()).add(" ".join(body.lower().split()))
 
     def grams(t):
         w = t.split(" ")
         return {" ".join(w[i:i + 3]) for i in range(max(len(w) - 2, 1))}
 
     for r in got:
-        a, b = grams(bodies[r.review_id_a]), grams(bodies[r.review_id_b])
-        assert abs(len(a & b) / len(a | b) - r.similarity) < 1e-9 and r.similarity >= 0.8
+        shares = [len(grams(a) & grams(b)) / len(grams(a) | grams(b))
+                  for a in bodies[r.review_id_a] for b in bodies[r.review_id_b]]
+        assert min(abs(s - r.similarity) for s in shares) < 1e-9 and r.similarity >= 0.8
+
+
+def test_every_near_copy_is_in_a_pair(spark):
+    import random
+
+    from reviewlake.operators.textual import near_duplicates
+
+    # Made-up bodies: 20 families of a text and lightly edited copies, two short bodies, and a review with two.
+    r = random.Random(4)
+    rows = []
+    for family in range(20):
+        base = [f"w{r.randint(0, 3000)}" for _ in range(60)]
+        for copy in range(12):
+            edited = list(base)
+            for _ in range(copy % 3):
+                edited[r.randrange(60)] = f"edit{r.randint(0, 10**6)}"
+            rows.append((f"R{family:02d}{copy:02d}", " ".join(edited)))
+    rows += [("S1", "good"), ("S2", "Good "), ("R0000", "another body of the same review")]
+    grams = {k: {tuple(t.split()[i : i + 3]) for i in range(58)} for k, t in rows[:240]}
+    near = {a for a in grams for b in grams if a != b and len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])}
+    found = near_duplicates(spark.createDataFrame(rows, "review_id string, review_body string")).collect()
+    in_pairs = {k for p in found for k in (p.review_id_a, p.review_id_b)}
+    assert {"S1", "S2"} <= in_pairs and len(near - in_pairs) <= 0.01 * len(near)
 
 
 def test_rating_model_learns_from_text(spark):
