@@ -74,7 +74,6 @@ def verified(df: DataFrame) -> DataFrame:
 
 def to_silver(
     bronze: DataFrame, customers: DataFrame, how: str = "inner", verified_only: bool = True,
-    hot_customers: DataFrame | None = None,
 ) -> DataFrame:
     """Enrich bronze reviews with the five customer attributes.
 
@@ -84,20 +83,12 @@ def to_silver(
 
     No strategy hint: the customer table grows with the data, so Spark broadcasts it only when
     its measured size is below the broadcast threshold and otherwise shuffles both sides; with
-    adaptive execution, a hot customer's partition is split at run time. Streaming
-    micro-batches are planned without adaptive execution: pass ``hot_customers`` (for example
-    ``joins.hot_keys`` over the bronze rows already landed) to join those customers' reviews
-    against a broadcast of their few customer rows, leaving the ordinary join for the rest.
+    adaptive execution, in batches and in stateless micro-batches, a hot customer's partition is split
+    at run time.
     """
     reviews = verified(bronze) if verified_only else bronze
     people = customers.select(*schemas.CUSTOMER_COLUMNS)
-    if hot_customers is not None:
-        from reviewlake.operators.joins import hot_split_join
-
-        joined = hot_split_join(reviews, people, "customer_id", hot_customers, how)
-    else:
-        joined = reviews.join(people, on="customer_id", how=how)
-    return joined.select(*schemas.SILVER_COLUMNS)
+    return reviews.join(people, on="customer_id", how=how).select(*schemas.SILVER_COLUMNS)
 
 
 def gold_measures() -> list[Column]:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from reviewlake import schemas
 
 
-def dim_customer(silver: DataFrame) -> DataFrame:
+def dim_customer(silver: DataFrame, dated: bool = False) -> DataFrame:
     """One row per customer: attributes of the latest review (greatest ingest time, then
     review id; a customer listed twice keeps the greatest attribute tuple), and review count.
+
+    ``dated`` adds the latest review's ``review_timestamp`` and ``review_id``, by which later runs merge.
     """
     latest = F.max(F.struct(
         "review_timestamp", "review_id", *schemas.CUSTOMER_ATTRIBUTES
@@ -24,7 +26,7 @@ def dim_customer(silver: DataFrame) -> DataFrame:
     agg = silver.groupBy("customer_id").agg(latest, F.count(F.lit(1)).alias("review_count"))
     return agg.select(
         "customer_id", *[F.col(f"_latest.{c}").alias(c) for c in schemas.CUSTOMER_ATTRIBUTES],
-        "review_count",
+        "review_count", *(["_latest.review_timestamp", "_latest.review_id"] if dated else []),
     )
 
 
@@ -75,7 +77,8 @@ def merge_latest(existing: DataFrame, updates: DataFrame, key: str, order: list[
     both = (existing.select(*cols, F.lit(0).alias("_src"))
             .unionByName(updates.select(*cols, F.lit(1).alias("_src"))))
     rest = [c for c in cols if c != key]
-    chosen = F.max(F.struct(*[F.col(c) for c in order], F.col("_src"), *[F.col(c) for c in rest]))
+    first = [F.col(c).alias(f"_order_{c}") for c in order]
+    chosen = F.max(F.struct(*first, F.col("_src"), *[F.col(c) for c in rest]))
     return both.groupBy(key).agg(chosen.alias("_m")).select(
         key, *[F.col(f"_m.{c}").alias(c) for c in rest]
     ).select(*cols)

@@ -91,8 +91,9 @@ def dim_customer(spark: SparkSession, tables_dir: str, root: str | None = None)
     from reviewlake.plans.maintain import maintain_dimension
 
     root = root or run_folder(spark, "dim_customer")
-    return maintain_dimension(spark, marts.dim_customer(silver_rows(spark, tables_dir)), root,
-                              key="customer_id")
+    updates = marts.dim_customer(silver_rows(spark, tables_dir), dated=True)
+    merged = maintain_dimension(spark, updates, root, key="customer_id", order=["review_timestamp", "review_id"])
+    return merged.drop("review_timestamp", "review_id")
 
 
 DIM_CUSTOMER_SQL = f"""

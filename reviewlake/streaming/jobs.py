@@ -37,18 +37,13 @@ def read_layer_stream(
 
 def silver_from_bronze(
     bronze: DataFrame, customers: DataFrame, silver_path: str, checkpoint: str, how: str = "inner",
-    hot_customers: DataFrame | None = None,
 ) -> StreamingQuery:
     """Join streamed bronze with the static customer table (listed once per query start) and
     append silver. A stream-static join keeps no state; reviews whose customer arrives later
-    are not revisited, so restart the query after replacing the customer table.
-
-    ``hot_customers`` (a small static table of customer ids) joins those customers' reviews
-    against a broadcast of their rows, which keeps a customer who sends a large share of the
-    reviews from holding up each micro-batch.
+    are not revisited, so restart the query after replacing the customer table. Adaptive execution
+    splits the partition of a customer who sends a large share of the reviews.
     """
-    silver = layers.to_silver(bronze, customers, how=how, verified_only=(how == "inner"),
-                              hot_customers=hot_customers)
+    silver = layers.to_silver(bronze, customers, how=how, verified_only=(how == "inner"))
     return run_available(silver, checkpoint, path=silver_path)
 
 

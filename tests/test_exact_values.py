@@ -56,3 +56,22 @@ def test_streams_read_tables_that_are_folders(spark, sf001, scratch, job):
 def test_relocation_reports_both_counts(spark, sf001, capsys):
     layers.relocate_layer(spark, sf001)
     assert "rows" in capsys.readouterr().out
+
+
+def test_customer_dimension_merges_and_keeps_newer_attributes(spark, sf001, scratch):
+    reviews = spark.read.parquet(f"{sf001}/bronze_reviews.parquet").where("verified_purchase = 'Y'")
+    people = spark.read.parquet(f"{sf001}/customer_file.parquet").dropDuplicates(["customer_id"])
+    a, b, c = [r[0] for r in reviews.join(people, "customer_id").select("customer_id").distinct().orderBy("customer_id").take(3)]
+
+    def run(ids, city, days):
+        folder = f"{scratch}/{city}"
+        reviews.where(reviews.customer_id.isin(ids)).selectExpr(
+            "* EXCEPT (review_timestamp)", f"review_timestamp + INTERVAL {days} DAYS AS review_timestamp").select(
+            *reviews.columns).write.parquet(f"{folder}/bronze_reviews.parquet")
+        people.selectExpr("* EXCEPT (city)", f"'{city}' AS city").select(*people.columns).write.parquet(
+            f"{folder}/customer_file.parquet")
+        return {r.customer_id: r.city for r in layers.dim_customer(spark, folder, f"{scratch}/dim").collect()}
+
+    assert run([a, b], "first", 0) == {a: "first", b: "first"}
+    assert run([b, c], "newer", 9) == {a: "first", b: "newer", c: "newer"}
+    assert run([b], "older", 3) == {a: "first", b: "newer", c: "newer"}
