@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewlake.operators import bias, graph, models, ratings, sketches, textual
+from reviewlake.operators import bias, graph, layers, models, ratings, sketches, textual
 from reviewlake.plans import sqltext as q
 from reviewlake.plans.layers import silver_rows
 from reviewlake.sources import tables
@@ -305,3 +306,28 @@ SELECT product_category, date_trunc('month', purchase_date)::DATE AS month,
 FROM bronze_reviews WHERE product_category IS NOT NULL AND purchase_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def reviewer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many reviewers of each starting month come back in later months."""
+    bought = layers.verified(_bronze(spark, tables_dir)).where("customer_id IS NOT NULL AND purchase_date IS NOT NULL")
+    active = bought.select("customer_id", F.trunc("purchase_date", "month").alias("month")).distinct()
+    # One row per customer and month: a hot customer has a few hundred at most.
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"), F.collect_list("month").alias("months"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = first.select("cohort_month", F.explode("months").alias("month")).groupBy(
+        "cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = counts.where("months_since = 0").select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+COHORT_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT customer_id, date_trunc('month', purchase_date)::DATE AS month FROM bronze_reviews
+                WHERE verified_purchase = 'Y' AND customer_id IS NOT NULL AND purchase_date IS NOT NULL),
+     first AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+     sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT f.cohort_month, datediff('month', f.cohort_month, a.month)::INT AS months_since,
+       count(*)::BIGINT AS active_customers, any_value(s.cohort_size)::BIGINT AS cohort_size,
+       count(*)::DOUBLE / any_value(s.cohort_size) AS retention
+FROM active a JOIN first f USING (customer_id) JOIN sizes s USING (cohort_month) GROUP BY 1, 2
+"""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake import schemas
+from reviewlake.functions.parsing import decimal_number
 from reviewlake.operators import exploration as ex
 from reviewlake.plans import sqltext as q
 from reviewlake.sources import files, tables
@@ -132,6 +134,13 @@ def stamp_reviews_formatted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.stamp_formatted(_export(spark, tables_dir))
 
 
+def stamp_and_raise_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exported review with the run's date and time, and its rating as a number plus 100."""
+    return _export(spark, tables_dir).select(
+        "review_id", "star_rating", F.current_date().alias("run_date"), F.current_timestamp().alias("run_time"),
+        (decimal_number("star_rating") + 100).alias("star_rating_plus_100"))
+
+
 def infer_review_file_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type each export column's text supports: int, bigint, double, date or string."""
     return ex.infer_types(_export(spark, tables_dir))

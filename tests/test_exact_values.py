@@ -6,9 +6,10 @@ import pytest
 
 from reviewlake.functions.parsing import utc_text
 from reviewlake.functions.text import plain_text
-from reviewlake.plans import layers, streams
+from reviewlake.plans import analytics, exploration, layers, streams
 from reviewlake.sources import files
 from reviewlake.streaming import jobs
+from tests.compare import assert_matches_sql
 
 
 def test_delimited_text_keeps_spaces_nulls_and_empty_texts(spark, scratch):
@@ -75,3 +76,18 @@ def test_customer_dimension_merges_and_keeps_newer_attributes(spark, sf001, scra
     assert run([a, b], "first", 0) == {a: "first", b: "first"}
     assert run([b, c], "newer", 9) == {a: "first", b: "newer", c: "newer"}
     assert run([b], "older", 3) == {a: "first", b: "newer", c: "newer"}
+
+
+def test_stamped_and_raised_ratings(spark, scratch):
+    ratings = ["5", " 5", "4.5", "1e1", None, "", "five"]
+    rows = [(f"R{k}", r) for k, r in enumerate(ratings)]
+    spark.createDataFrame(rows, "review_id string, star_rating string").write.parquet(f"{scratch}/review_file.parquet")
+    got = exploration.stamp_and_raise_ratings(spark, scratch).orderBy("review_id").collect()
+    assert [r.star_rating_plus_100 for r in got] == [105.0, 105.0, 104.5, 110.0, None, None, None]
+    assert len({(r.run_date, r.run_time) for r in got}) == 1 and got[0].run_date == got[0].run_time.date()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_cohort_retention_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(analytics.reviewer_cohort_retention(spark, folder), folder, analytics.COHORT_RETENTION_SQL)
