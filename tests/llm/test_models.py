@@ -12,13 +12,13 @@ from tests.llm.rows import documents, odd_texts, prose
 
 def test_toxicity_finds_unseen_endings(spark):
     # "grumf" stands for an insult; it is an invented stem with changing endings.
-    texts = [prose(90, k) + (f" grumf{prose(1, 500 + k)} " * 3 + prose(30, 900 + k) if k % 3 == 0 else "") for k in range(400)]
+    texts = [prose(40, k) + (f" grumf{prose(1, 5000 + k)} " * 3 + prose(20, 9000 + k) if k % 3 == 0 else "") for k in range(1500)]
     docs = documents(spark, texts)
-    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)] + [(None, 1), (5000, None)],
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(1200)] + [(None, 1), (5000, None)],
                                    "doc_id long, toxic int")
     scored = toxicity.toxicity_scores(docs.withColumnRenamed("node", "toxicity"), toxicity.fit(docs, labels))
-    held_out = [r for r in scored.collect() if r.doc_id >= 300]
-    assert sum((r.toxicity >= 0.3) == (r.doc_id % 3 == 0) for r in held_out) >= 90
+    held_out = [r for r in scored.collect() if r.doc_id >= 1200]
+    assert sum((r.toxicity >= 0.3) == (r.doc_id % 3 == 0) for r in held_out) >= 285
 
 
 def test_toxicity_of_odd_rows(spark):
