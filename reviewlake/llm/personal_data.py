@@ -23,8 +23,9 @@ from pyspark.sql.types import StructType
 from reviewlake.llm.storage import stored, with_results
 
 KINDS = ("email", "ip", "card", "phone")
-#: A pattern counts from so many different identifiers on, and an identifier from this score on.
-LEAST_SEEN, LEAST_SCORE = 5, 0.8
+#: A pattern counts from so many different identifiers on, and patterns and identifiers from this score on.
+#: With ten identifiers, chance company of one kind alone is not mistaken for a pattern.
+LEAST_SEEN, LEAST_SCORE = 10, 0.8
 #: Up to so many found spans travel to all tasks; more are joined by a shuffle.
 SMALL = 100_000
 
@@ -128,7 +129,7 @@ def _discovered(read: DataFrame) -> DataFrame | None:
     while True:
         good = (edges.join(known, "name").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("hits"))
                 .join(sizes, "pattern").withColumn("trust", F.col("hits") / (F.col("size") + 1))
-                .where(F.col("trust") >= LEAST_SCORE / 2))
+                .where(F.col("trust") >= LEAST_SCORE))
         doubt = F.exp(F.sum(F.log1p(-F.col("trust"))))  # that every pattern is wrong about it
         scored = (edges.join(good, "pattern").groupBy("name", "kind").agg((1 - doubt).alias("score"))
                   .where(F.col("score") >= LEAST_SCORE).join(known, "name", "left_anti"))
