@@ -23,8 +23,9 @@ from reviewlake.llm.storage import stored
 
 #: Training documents that the network is fitted on at most.
 SAMPLE = 1500
-#: Words whose counts travel to every task; the counts of all others are joined.
-COMMON = 500_000
+#: Words that make up a larger share of the corpus than one in so many have their counts sent to every task (16
+#: bytes each). No more than so many words can. The counts of all others are joined.
+COMMON = 4_000_000
 #: Distinct words that a task holds at once.
 HELD = 1_000_000
 
@@ -128,7 +129,7 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: Ranks, sample: int
     texts = (training.where(F.col("text").isNotNull()).select("doc_id", "text")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas()["text"])
     model = attention.train(_texts_ids(texts.tolist(), ranks), frequency, end)
-    common = words.orderBy(F.desc("times"), "key").limit(COMMON).select("key", "times").toPandas().sort_values("key")
+    common = words.where(F.col("times") > total / COMMON).select("key", "times").toPandas().sort_values("key")
     keys, times = common["key"].to_numpy(np.int64), common["times"].to_numpy(np.int64)
     scale = np.log10(n + 0.5 * (v + 1))
 
