@@ -21,8 +21,9 @@ def _fold(folds: int) -> Column:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the training mix takes from every document."""
-    docs = load(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    return mixing.mix_sources(docs).select(
+    docs = load(spark, tables_dir, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
+    return mixing.mix_sources(docs, size=F.col("words")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

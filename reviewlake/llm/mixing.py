@@ -60,16 +60,17 @@ def source_targets(
 
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 7,
+    size: Column | None = None,
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, the times the mix takes each row.
 
     Needs doc_id, text and source; other columns pass through, and columns named like a result are
-    replaced. A null source is a source of its own. Null and empty texts have size 0 and are drawn at
+    replaced. With ``size``, each row's number of words, no text is needed, so none has to move. A null source is a source of its own. Null and empty texts have size 0 and are drawn at
     their source's rate, adding no words. Repeated rows count one by one. An empty table gives an
     empty result. The same rows and ``seed`` give the same mix.
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("source"),
-                       F.col("doc_id").alias("doc_id"), word_count(F.col("text")).alias("size"))
+                       F.col("doc_id").alias("doc_id"), (word_count(F.col("text")) if size is None else size).alias("size"))
     placed = numbered(
         rows, [F.col("source").asc_nulls_last(), F.col("size"), F.col("doc_id")], "place")
     sources = stored(placed.groupBy("source").agg(
