@@ -175,9 +175,10 @@ def _connected(hits: DataFrame, sets_of: Callable[[DataFrame], DataFrame], perce
             .agg(F.count(F.lit(1)).alias("shared"), F.first(_shared_needed(a, b, percent)).alias("needed"))
             .where("shared >= needed").groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best"))
             .select("a", "best.b"), "jaccard-tried")
+        released(named, centres)
         found = _verified(tried, sets_of, percent)
         new, of = found.count(), tried.count()
-        released(named, centres, tried)
+        released(tried)
         if new:
             links = found if links is None else links.union(found)
             known = components(links)
@@ -194,6 +195,7 @@ def _connected(hits: DataFrame, sets_of: Callable[[DataFrame], DataFrame], perce
         left.join(other, "shingle").where(
             (a["node"] < b["node"]) & (F.col("component") != F.col("apart")) & _worth(a, b, percent))
         .select(a["node"].alias("a"), b["node"].alias("b")).distinct(), "jaccard-pairs")
+    released(named, apart, left)
     found = _verified(pairs, sets_of, percent)
     if not found.isEmpty():
         known = components(found if links is None else links.union(found))
@@ -238,6 +240,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
                       "jaccard-compared")
 
     known = _connected(hits, sets_of, percent)
+    released(hits)
     if known is None:
         named = nodes.select("node", F.col("first_id").alias("component_id"))
     else:
