@@ -1,8 +1,8 @@
 """Find passages of test items in training text, also edited ones.
 
-The rarest word n-grams of each test item are its seeds. Where a document holds a seed, the words around
-it are aligned with the item by Smith-Waterman, so replaced, added and missing words lower the score
-instead of hiding the passage.
+A document that shares any word n-gram with a test item is aligned with it by Smith-Waterman wherever enough
+of the item's words stand together, so replaced, added and missing words lower the score instead of hiding
+the passage.
 
 Test items are few beside the corpus. They are taken in blocks of bounded size; each block travels to
 the tasks that read the documents, and documents are never shuffled.
@@ -10,7 +10,6 @@ the tasks that read the documents, and documents are never shuffled.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -28,56 +27,29 @@ BLOCK_CHARS = 8_000_000
 
 @dataclass
 class Items:
-    """A block of test items, and their seeds sorted by hash: n-gram, item and place in the item."""
+    """A block of test items, their words as numbers in ``vocabulary``, and their n-grams sorted by hash."""
 
     ids: list
-    texts: list[np.ndarray]
-    seeds: np.ndarray
+    vocabulary: np.ndarray
+    words: np.ndarray
+    begins: np.ndarray
+    sizes: np.ndarray
+    grams: np.ndarray
     item: np.ndarray
-    place: np.ndarray
     n: int
 
-    def keep(self, chosen: np.ndarray) -> Items:
-        return Items(self.ids, self.texts, self.seeds[chosen], self.item[chosen], self.place[chosen], self.n)
-
 
 def _items(rows: Sequence[tuple], n: int) -> Items:
     found = dict(words([text for _, text in rows]))
     texts = [found.get(i, np.zeros(0, np.uint64)) for i in range(len(rows))]
-    grams = [sequences(t, n) for t in texts]
-    seeds = np.concatenate([np.zeros(0, np.uint64), *grams])
-    item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
-    place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(g)) for g in grams]])
-    order = np.argsort(seeds, kind="stable")
-    return Items([i for i, _ in rows], texts, seeds[order], item[order], place[order], n)
-
-
-def _rare(docs: DataFrame, items: Items, least_seeds: int) -> Items:
-    """The items with the rarer half of each one's n-grams, but ``least_seeds`` at least, as seeds."""
-    grams = np.unique(items.seeds)
-    n = items.n
-
-    def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs_with = np.zeros(len(grams), np.int64)
-        for batch in batches:
-            for _, own in words(batch.column(0).to_pylist()):
-                own = sequences(own, n)
-                at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-                docs_with[np.unique(at[grams[at] == own])] += 1
-        yield pa.record_batch([pa.array(np.flatnonzero(docs_with)), pa.array(docs_with[docs_with > 0])],
-                              names=["gram", "docs"])
-
-    counts = np.zeros(len(grams), np.int64)
-    for gram, number in (docs.select("text").mapInArrow(holding, "gram long, docs long")
-                         .groupBy("gram").agg(F.sum("docs")).collect()):
-        counts[gram] = number
-    often = counts[np.searchsorted(grams, items.seeds)]
-    order = np.lexsort((items.place, often, items.item))
-    sizes = np.bincount(items.item, minlength=len(items.ids))
-    rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    chosen = np.zeros(len(order), bool)
-    chosen[order] = rank < np.maximum(least_seeds, (sizes[items.item[order]] + 1) // 2)
-    return items.keep(chosen)
+    own = [np.unique(sequences(t, n)) for t in texts]
+    grams = np.concatenate([np.zeros(0, np.uint64), *own])
+    item = np.repeat(np.arange(len(rows)), [len(g) for g in own])
+    order = np.argsort(grams, kind="stable")
+    vocabulary, numbers = np.unique(np.concatenate([np.zeros(0, np.uint64), *texts]), return_inverse=True)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    return Items([i for i, _ in rows], vocabulary, numbers, begins, sizes, grams[order], item[order], n)
 
 
 def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
@@ -97,22 +69,46 @@ def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+
+
+def _candidates(own: np.ndarray, text: np.ndarray, items: Items, least: float) -> np.ndarray:
+    """Items that share an n-gram with the document and have enough words that it holds anywhere."""
+    grams = np.unique(sequences(own, items.n))
+    low = np.searchsorted(items.grams, grams)
+    some = np.unique(items.item[_ranges(low, np.searchsorted(items.grams, grams, side="right") - low)])
+    if not len(some):
+        return some
+    held = np.zeros(len(items.vocabulary) + 1, bool)
+    held[text] = True
+    sizes = items.sizes[some]
+    known = held[items.words[_ranges(items.begins[some], sizes)]]
+    shared = np.add.reduceat(known, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return some[shared >= least * sizes]
+
+
 def _matches(own: np.ndarray, items: Items, least: float) -> Iterator[tuple[int, float, int, int]]:
-    """Items found in one document: item, share of its best score, first and last word in the document."""
-    grams = sequences(own, items.n)
-    low = np.searchsorted(items.seeds, grams)
-    hit = np.flatnonzero(items.seeds[np.minimum(low, len(items.seeds) - 1)] == grams)
-    starts: dict[int, list[int]] = defaultdict(list)
-    for at in hit:
-        for k in range(low[at], np.searchsorted(items.seeds, grams[at], side="right")):
-            starts[int(items.item[k])].append(int(at - items.place[k]))
-    for k, begins in starts.items():
-        item, best = items.texts[k], (0.0, 0, 0)
-        room = len(item) // 4 + 2
-        begins = np.unique(begins)
-        for run in np.split(begins, np.flatnonzero(np.diff(begins) > len(item)) + 1):
-            a = max(0, int(run[0]) - room)
-            window = own[a : int(run[-1]) + len(item) + room]
+    """Items found in one document: item, share of its best score, first and last word in the document.
+
+    A word that the item lacks costs 1 in any alignment, and any other gains 1 at most. Only where the sum of
+    these can reach the least score are the texts aligned, so nothing that scores enough is passed over.
+    """
+    unknown = len(items.vocabulary)
+    text = np.minimum(np.searchsorted(items.vocabulary, own), unknown - 1)
+    text[items.vocabulary[text] != own] = unknown
+    shared = np.zeros(unknown + 1, bool)
+    for k in _candidates(own, text, items, least).tolist():
+        item, best = items.words[items.begins[k] : items.begins[k] + items.sizes[k]], (0.0, 0, 0)
+        shared[item] = True
+        total = np.append(0, np.cumsum(np.where(shared[text], 1, -1)))
+        shared[item] = False
+        ends = np.flatnonzero(total[1:] - np.minimum.accumulate(total)[:-1] >= least * len(item))
+        reach = int((2 - least) * len(item)) + 1  # words that a passage with enough score spans at most
+        for run in np.split(ends, np.flatnonzero(np.diff(ends) > reach) + 1) if len(ends) else ():
+            a = max(0, int(run[0]) - reach)
+            window = text[a : int(run[-1]) + 1]
             score, end, j = align(window, item)
             if score >= least * len(item) and score / len(item) > best[0]:
                 back = align(window[end::-1], item[j::-1])[1]
@@ -121,33 +117,32 @@ def _matches(own: np.ndarray, items: Items, least: float) -> Iterator[tuple[int,
             yield k, *best
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame, n: int, least_seeds: int) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame, n: int) -> Iterator[Items]:
     tests = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     chars = tests.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = -(-chars // BLOCK_CHARS)
     for k in range(blocks):
         part = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
         items = _items([tuple(r) for r in part.orderBy("item_id", "text").collect()], n)
-        if len(items.seeds):
-            yield _rare(docs, items, least_seeds)
+        if len(items.grams):
+            yield items
 
 
-def leaked_items(
-    docs: DataFrame, benchmark: DataFrame, least: float = 0.5, n: int = 3, least_seeds: int = 8,
-) -> DataFrame:
+def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, n: int = 3) -> DataFrame:
     """One row per document and test item found in it: doc_id, item_id, score, first_word, last_word.
 
     ``score`` is the best alignment's score divided by the item's number of words: 1 for an exact copy;
-    an item counts as found from ``least``. The words are counted from 0 in the document. Case of A-Z is
-    ignored. An item of fewer than ``n`` words is found only where it is the whole text. Null and empty
-    texts match nothing; repeated rows are reported one by one, repeated items once; rows without an id
-    are reported with a null id. Where either table is empty, so is the result. Other columns are ignored.
+    an item counts as found from ``least``, if the document has ``n`` of its words in a row. The words are
+    counted from 0 in the document. Case of A-Z is ignored. An item of fewer than ``n`` words is found only
+    where it is the whole text. Null and empty texts match nothing; repeated rows are reported one by one,
+    repeated items once; rows without an id are reported with a null id. Where either table is empty, so is
+    the result. Other columns are ignored.
     """
     out = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}"
     kind = to_arrow_type(benchmark.schema["item_id"].dataType)
     out += ", score double, first_word long, last_word long"
     found = docs.sparkSession.createDataFrame([], out)
-    for items in _blocks(docs, benchmark, n, least_seeds):
+    for items in _blocks(benchmark, n):
 
         def search(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -164,12 +159,10 @@ def leaked_items(
     return found
 
 
-def without_leaks(
-    docs: DataFrame, benchmark: DataFrame, least: float = 0.5, n: int = 3, least_seeds: int = 8,
-) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, n: int = 3) -> DataFrame:
     """``docs``, all of its columns, without the rows that hold a test item as ``leaked_items`` finds them."""
     at = docs.columns.index("text")
-    for items in _blocks(docs, benchmark, n, least_seeds):
+    for items in _blocks(benchmark, n):
 
         def clean(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:

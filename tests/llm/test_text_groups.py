@@ -108,3 +108,17 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [i for i in range(len(texts)) if i not in (0, 1, 3)]
     assert decontamination.leaked_items(docs, benchmark.limit(0)).count() == 0
     assert decontamination.leaked_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_leaks_are_found_with_one_word_in_five_replaced_and_in_part(spark):
+    items = [prose(40, 80 + k) for k in range(6)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = []
+    for k, item in enumerate(items):  # edited copies made up for this test
+        edited = [f"new{j}" if j % 5 == k % 5 else word for j, word in enumerate(item.split())]
+        texts.append(f"{prose(60, 90 + k)} {' '.join(edited)} {prose(60, 100 + k)}")
+        texts.append(f"{prose(30, 110 + k)} {' '.join(item.split()[:24])}")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.leaked_items(documents(spark, texts), benchmark).collect()}
+    assert set(found) == {(d, d // 2) for d in range(12)}
+    assert all(abs(r.score - 0.6) < 0.06 for r in found.values())
+    assert decontamination.without_leaks(documents(spark, texts), benchmark).count() == 0
