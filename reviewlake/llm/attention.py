@@ -1,8 +1,8 @@
 """A small causal self-attention language model over subword ids, trained and run with numpy.
 
 Each token looks back over the last ``SPAN`` tokens. What it finds, with the token itself, predicts the class
-of the next token; within its class a token is as likely as in the corpus. Classes are learned from the
-company that tokens keep, and the counts within them cover the whole training corpus.
+of the next token; within its class a token is as likely as in the corpus after the same class. Classes are
+learned from the company that tokens keep. They and the counts within them cover the whole training corpus.
 """
 
 from __future__ import annotations
@@ -91,43 +91,32 @@ def log_shares(model: Model, inputs: np.ndarray, targets: np.ndarray, none: int)
     return out
 
 
-def _classes(texts: Sequence[np.ndarray], size: int, seed: int) -> np.ndarray:
-    """Tokens that keep the same neighbours get the same class; unseen ones share the last."""
-    r = np.random.default_rng(seed)
-    flat = np.concatenate([*[np.append(t, size - 2) for t in texts], [size - 2]]).astype(np.int64)
-    counts = np.bincount(flat, minlength=size)
-    common = np.argsort(-counts, kind="stable")[:64]
-    column = np.full(size, -1)
-    column[common] = np.arange(64)
-    seen = np.flatnonzero(counts)
-    row = np.zeros(size, np.int64)
-    row[seen] = np.arange(len(seen))
-    near = np.zeros((len(seen), 128), np.float32)
-    for side, (token, other) in enumerate(((flat[1:], flat[:-1]), (flat[:-1], flat[1:]))):
-        real = column[other] >= 0
-        near += np.bincount(row[token[real]] * 128 + column[other[real]] + 64 * side,
-                            minlength=near.size).reshape(near.shape)
-    near = np.sqrt(near) @ r.normal(0, 1, (128, 48)).astype(np.float32)
-    near /= np.linalg.norm(near, axis=1, keepdims=True) + 1e-6
-    weight = np.sqrt(counts[seen])
-    centre = near[r.choice(len(seen), CLASSES - 1, p=weight / weight.sum(), replace=len(seen) < CLASSES)]
+def classes(near: np.ndarray, counts: np.ndarray, seed: int = 11) -> np.ndarray:
+    """Tokens that keep the same neighbours get the same class; those that never occur share the last.
+
+    ``near`` has a row for each token that sums up its neighbours, and ``counts`` how often it occurs.
+    """
+    r, seen = np.random.default_rng(seed), np.flatnonzero(counts)
+    out = np.full(len(counts) + 1, CLASSES - 1)
+    if not len(seen):
+        return out
+    near = near[seen] / (np.linalg.norm(near[seen], axis=1, keepdims=True) + 1e-6)
+    weight = np.sqrt(counts[seen]).astype(np.float32)
+    share = weight.astype(np.float64) / weight.sum(dtype=np.float64)
+    centre = near[r.choice(len(seen), CLASSES - 1, p=share / share.sum(), replace=np.count_nonzero(share) < CLASSES)]
     for _ in range(12):
         kind = (near @ centre.T).argmax(1)
         for c in np.unique(kind):
             total = weight[kind == c] @ near[kind == c]
             centre[c] = total / (np.linalg.norm(total) + 1e-6)
-    out = np.full(size, CLASSES - 1)
     out[seen] = kind
     return out
 
 
-def _shares(texts: Sequence[np.ndarray], counts: np.ndarray, kind: np.ndarray, end: int) -> np.ndarray:
+def _shares(pairs: np.ndarray, counts: np.ndarray, kind: np.ndarray) -> np.ndarray:
     """Log probability of each token within its class, after each class (classes, tokens)."""
-    size = len(counts)
-    flat = np.concatenate([np.array([end]), *[np.append(t, end) for t in texts]]).astype(np.int64)
-    pairs = np.bincount(kind[flat[:-1]] * size + flat[1:], minlength=CLASSES * size).reshape(CLASSES, size)
     alone = (counts + 0.5) / np.bincount(kind[:-1], counts + 0.5, CLASSES)[kind[:-1]]
-    out = np.zeros((CLASSES, size + 1), np.float16)
+    out = np.zeros((CLASSES, len(counts) + 1), np.float16)
     for before, seen in enumerate(pairs):
         total = np.bincount(kind[:-1], seen, CLASSES)[kind[:-1]]
         out[before, :-1] = np.log((seen + SMOOTH * alone) / (total + SMOOTH))
@@ -165,11 +154,14 @@ def _gradients(w: Weights, inputs: np.ndarray, kinds: np.ndarray, none: int) ->
     return g, float(loss)
 
 
-def train(texts: Sequence[np.ndarray], counts: np.ndarray, end: int, steps: int = 1200, seed: int = 11) -> Model:
-    """Fit to token sequences; ``counts`` has each token's number in the whole training corpus."""
+def train(
+    texts: Sequence[np.ndarray], counts: np.ndarray, kind: np.ndarray, pairs: np.ndarray, end: int,
+    steps: int = 1200, seed: int = 11,
+) -> Model:
+    """Fit to token sequences. From the whole training corpus are each token's number in ``counts``, its class
+    in ``kind``, and in ``pairs`` how often it follows each class (classes, tokens)."""
     size, none, r = len(counts) + 1, len(counts), np.random.default_rng(seed)
-    kind = _classes(texts, size, seed)
-    share = _shares(texts, counts, kind, end)
+    share = _shares(pairs, counts, kind)
 
     def s(scale: float, *shape: int) -> np.ndarray:
         return r.normal(0, scale, shape).astype(np.float32)
@@ -190,9 +182,22 @@ def train(texts: Sequence[np.ndarray], counts: np.ndarray, end: int, steps: int
             first[name] += 0.1 * (d - first[name])
             second[name] += 0.01 * (d * d - second[name])
             w[name] -= rate * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-7)
+    _fill(w["token"], inputs, kind)
     return Model(w, kind, share)
 
 
+def _fill(token: np.ndarray, inputs: np.ndarray, kind: np.ndarray) -> None:
+    """Give tokens that the sequences lack the mean vector of those in their class."""
+    fitted = np.zeros(len(token), bool)
+    fitted[inputs] = True
+    fitted[-1] = True  # the row of no token stays as it is
+    own = np.flatnonzero(fitted[:-1])
+    mean = np.zeros((CLASSES, WIDTH), np.float32)
+    np.add.at(mean, kind[own], token[own, :WIDTH])
+    mean /= np.maximum(1, np.bincount(kind[own], minlength=CLASSES))[:, None]
+    token[~fitted, :WIDTH] = mean[kind[~fitted]]
+
+
 def score(model: Model, texts: Sequence[np.ndarray], end: int) -> Iterator[float]:
     """Log10 probability of each token sequence and its end."""
     none = len(model.kind) - 1

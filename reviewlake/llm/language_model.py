@@ -1,7 +1,8 @@
 """Score texts with a language model, beside the log probability of their words alone.
 
 The model is the small attention network of ``attention``, over the ids of a public subword vocabulary. Word
-and subword counts cover the whole training corpus; the network is fitted on a bounded sample of it.
+and subword counts, the classes of subwords and what follows each class cover the whole training corpus; the
+network's weights are fitted on a bounded sample of it.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from reviewlake.llm import attention
 from reviewlake.llm.hashing import Run, runs
 from reviewlake.llm.storage import stored
 
-#: Training documents that the network is fitted on at most.
-SAMPLE = 1500
+#: Training documents that the network's weights are fitted on at most.
+SAMPLE = 3000
+#: The most common subwords, whose company tells the classes of all subwords, and the numbers that sum it up.
+COMPANY, SUMMARY = 128, 48
 #: Words that make up a larger share of the corpus than one in so many have their counts sent to every task (16
 #: bytes each). No more than so many words can. The counts of all others are joined.
 COMMON = 4_000_000
@@ -102,6 +105,57 @@ def _counts(docs: DataFrame, ranks: Ranks) -> DataFrame:
         "subword", "key").agg(F.sum("times").alias("times"))
 
 
+def _neighbours(docs: DataFrame, ranks: Ranks, before: np.ndarray, after: np.ndarray) -> DataFrame:
+    """How often each subword follows or precedes a group of subwords: grp, token, times.
+
+    ``before`` and ``after`` have the group that each subword counts for where it stands before or after
+    another, or -1. A text starts after the last subword, its end, and ends with it.
+    """
+    size, groups = len(before), int(max(before.max(), after.max())) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, times, end = Subwords(ranks), np.zeros(groups * size, np.int32), np.array([size - 1])
+        for batch in batches:
+            for run in runs(batch.column(0).to_pylist()):
+                flat = np.concatenate([end, *chain.from_iterable((ids, end) for ids in _sequences(run, subwords)[0])])
+                for group, token in ((before[flat[:-1]], flat[1:]), (after[flat[1:]], flat[:-1])):
+                    real = group >= 0
+                    np.add.at(times, group[real] * size + token[real], 1)
+        found = np.flatnonzero(times)
+        yield pa.record_batch([pa.array((found // size).astype(np.int32)), pa.array((found % size).astype(np.int32)),
+                               pa.array(times[found].astype(np.int64))], names=["grp", "token", "times"])
+
+    return docs.select("text").mapInArrow(count, "grp int, token int, times long").groupBy(
+        "grp", "token").agg(F.sum("times").alias("times"))
+
+
+def _company(docs: DataFrame, ranks: Ranks, frequency: np.ndarray) -> np.ndarray:
+    """A row of ``SUMMARY`` numbers for each subword, alike for those with the same neighbours."""
+    common = np.argsort(-frequency, kind="stable")[:COMPANY]
+    before = np.full(len(frequency), -1)
+    before[common] = np.arange(len(common))
+    after = np.where(before < 0, -1, before + COMPANY)
+    mixed = np.random.default_rng(11).normal(0, 1, (2 * COMPANY, SUMMARY)).astype(np.float32)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch.column(1)
+            near = np.zeros((len(batch), 2 * COMPANY), np.float32)
+            row = np.repeat(np.arange(len(batch)), cells.value_lengths().to_numpy())
+            group, times = (part.to_numpy() for part in cells.flatten().flatten())
+            near[row, group] = np.sqrt(times)
+            yield pa.record_batch([batch.column(0), pa.array([r.tobytes() for r in near @ mixed], pa.binary())],
+                                  names=["token", "near"])
+
+    rows = (_neighbours(docs, ranks, before, after).groupBy("token")
+            .agg(F.collect_list(F.struct("grp", "times")).alias("cells"))
+            .mapInArrow(summed, "token int, near binary").toPandas())
+    out = np.zeros((len(frequency), SUMMARY), np.float32)
+    if len(rows):
+        out[rows["token"]] = np.frombuffer(b"".join(rows["near"]), np.float32).reshape(-1, SUMMARY)
+    return out
+
+
 def _texts_ids(texts: Sequence[str | None], ranks: Ranks) -> list[np.ndarray]:
     return [ids for run in runs(texts) for ids in _sequences(run, Subwords(ranks))[0]]
 
@@ -126,9 +180,14 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: Ranks, sample: int
     frequency = np.zeros(end + 1)
     frequency[pieces["key"]] = pieces["times"]
     frequency[end] = documents
+    kind = attention.classes(_company(training, ranks, frequency), frequency)
+    follows = _neighbours(training, ranks, kind[:-1], np.full(end + 1, -1)).toPandas()
+    pairs = np.zeros((attention.CLASSES, end + 1))
+    pairs[follows["grp"], follows["token"]] = follows["times"]
+    del follows
     texts = (training.where(F.col("text").isNotNull()).select("doc_id", "text")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas()["text"])
-    model = attention.train(_texts_ids(texts.tolist(), ranks), frequency, end)
+    model = attention.train(_texts_ids(texts.tolist(), ranks), frequency, kind, pairs, end)
     common = words.where(F.col("times") > total / COMMON).select("key", "times").toPandas().sort_values("key")
     keys, times = common["key"].to_numpy(np.int64), common["times"].to_numpy(np.int64)
     scale = np.log10(n + 0.5 * (v + 1))
@@ -153,9 +212,9 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: Ranks, sample: int
                     names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare"])
                 row += run.count
 
-    kind = dict(docs.dtypes)["doc_id"]
+    id_type = dict(docs.dtypes)["doc_id"]
     scored = stored(docs.select("doc_id", "text").mapInArrow(
-        score, f"row long, doc_id {kind}, n_tokens long, n_known long, base double, score double, rare array<long>"),
+        score, f"row long, doc_id {id_type}, n_tokens long, n_known long, base double, score double, rare array<long>"),
         "words-scored")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words.select("key", "times"), "key", "left")
     more = rare.groupBy("row").agg(

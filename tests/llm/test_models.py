@@ -1,12 +1,14 @@
 """Trained operators: held-out accuracy on made-up texts, and defined results for odd rows."""
 
+import itertools
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
 
-from reviewlake.llm import language_model, quality, toxicity
+from reviewlake.llm import attention, language_model, quality, toxicity
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -58,3 +60,29 @@ def test_language_model_scores_and_word_counts(spark, tmp_path):
     uniform = sum(-math.log10(260) * len(texts[k]) for k in range(50, 60))
     assert sum(got[k].score for k in range(50, 60)) > 0.6 * uniform
     assert language_model.score_texts(docs.limit(0), docs.limit(0), ranks).count() == 0
+
+
+def test_language_model_knows_words_outside_the_sample(spark, monkeypatch):
+    # Made-up texts: each of four marks is followed by a word of its kind. The sample lacks most of the words.
+    r = random.Random(5)
+    kinds = [[f"{kind}{k}" for k in range(500)] for kind in "abcd"]
+    ranks = {bytes([b]): b for b in range(256)}
+    ranks |= {f" {word}".encode(): 256 + k for k, word in enumerate(itertools.chain("wxyz", *kinds))}
+    texts = [" ".join(f"{'wxyz'[k]} {r.choice(kinds[k])}" for k in r.choices(range(4), k=50)) for _ in range(1000)]
+    models, train = [], attention.train
+    monkeypatch.setattr(attention, "train", lambda *given: models.append(train(*given, steps=5)) or models[-1])
+    docs = documents(spark, texts)
+    assert language_model.score_texts(docs.limit(5), docs, ranks, sample=20).count() == 5
+    kind, share = models[0].kind, models[0].share.astype(float)
+    words = range(260, 2260)
+    found = Counter((kind[w], (w - 260) // 500) for w in words)
+    assert sum(max(found[c, k] for k in range(4)) for c in set(kind[260:2260])) >= 0.95 * len(words)
+    # After its own mark, a word is as likely within its class as the whole corpus has it.
+    counts = Counter(itertools.chain(*map(str.split, texts)))
+    names = list(itertools.chain(*kinds))
+    in_class = Counter()
+    for w in words:
+        in_class[kind[w]] += counts[names[w - 260]]
+    for w in words:
+        own = math.log(counts[names[w - 260]] / in_class[kind[w]])
+        assert share[kind[256 + (w - 260) // 500], w] == pytest.approx(own, abs=0.3)
