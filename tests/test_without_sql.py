@@ -233,6 +233,38 @@ def test_every_near_copy_is_in_a_pair(spark):
     assert {"S1", "S2"} <= in_pairs and len(near - in_pairs) <= 0.01 * len(near)
 
 
+def test_near_copies_are_connected_as_by_brute_force(spark):
+    import random
+
+    from reviewlake.operators.textual import near_duplicates
+
+    # Made-up bodies: 80 families of 12, in which each copy changes one or two words of the one before.
+    r = random.Random(6)
+    rows = []
+    for family in range(80):
+        body = [f"w{r.randint(0, 3000)}" for _ in range(60)]
+        for copy in range(12):
+            rows.append((f"R{family:02d}{copy:02d}", " ".join(body)))
+            for _ in range(r.randint(1, 2)):
+                body[r.randrange(60)] = f"edit{r.randint(0, 10**6)}"
+    grams = {k: {tuple(t.split()[i : i + 3]) for i in range(58)} for k, t in rows}
+
+    def groups(links):
+        root = {k: k for k in grams}
+        for a, b in links:
+            old, new = root[a], root[b]
+            root.update({k: new for k in root if root[k] == old} if old != new else {})
+        members = {}
+        for k, top in root.items():
+            members.setdefault(top, set()).add(k)
+        return {frozenset(m) for m in members.values()}
+
+    true = [(a, b) for a in grams for b in grams
+            if a < b and len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])]
+    found = near_duplicates(spark.createDataFrame(rows, "review_id string, review_body string")).collect()
+    assert groups((p.review_id_a, p.review_id_b) for p in found) == groups(true)
+
+
 def test_rating_model_learns_from_text(spark):
     from reviewlake.operators.models import rating_from_text
 
