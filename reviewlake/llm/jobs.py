@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import decontamination, jaccard_join, language_model, mixing, personal_data, quality, repeats, toxicity, vectors
+from reviewlake.llm import (
+    decontamination, jaccard_join, language_model, mixing, personal_data, product_codes, quality, repeats, subword_codes,
+    target_sampling, toxicity, vectors,
+)
+from reviewlake.llm.storage import stored
 from reviewlake.sources.tables import load
 
 #: From this score on a document counts as toxic.
@@ -97,3 +102,32 @@ def document_likelihoods(
     ranks = language_model.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     return language_model.score_texts(docs, docs.where(_fold(5) != 1), ranks).withColumn("held_out", _fold(5) == 1)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every embedding, what it loses, and what all embeddings of its label lose."""
+    table = load(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = product_codes.fit_codebooks(table)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = stored(product_codes.encode_vectors(table, books), "vector-codes")
+    losses = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(losses, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def subword_digests(spark: SparkSession, tables_dir: str, vocabulary: str = "word_bpe_49k.json") -> DataFrame:
+    """Digests of every document's subword ids and of what they stand for; ``vocabulary`` lies in TOKENIZER_DIR."""
+    rules = subword_codes.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
+    encoded = subword_codes.encode_texts(load(spark, tables_dir, "documents").select("doc_id", "text"), rules)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    summed = encoded.select(F.col("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                            F.sha2(ids, 256).alias("ids_sha256"), "ids")
+    return subword_codes.decode_ids(summed, rules).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A draw of the documents most like the benchmark: how like it each one is, and its rank in the draw."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    weights = target_sampling.weighed(docs, load(spark, tables_dir, "benchmark"))
+    return target_sampling.drawn(weights).select("doc_id", "n_features", "weight", "score", "rank")
