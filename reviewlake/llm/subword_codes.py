@@ -28,9 +28,9 @@ from reviewlake.llm.spans import pieces
 from reviewlake.llm.storage import with_results
 
 #: Ids in one batch of rows that goes back to Spark; a single text may have more.
-BATCH = 1 << 21
+BATCH = 1 << 19
 #: Words whose ids a task remembers, and the longest of them in bytes.
-KNOWN, LONGEST = 500_000, 200
+KNOWN, LONGEST = 130_000, 200
 #: A word's last symbol is another one than the same letter inside a word. Symbols are below this number.
 FINAL = 0x400
 _SPACES = bytes(0x20 if 0x09 <= b <= 0x0D else b for b in range(256))
