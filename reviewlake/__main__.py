@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from reviewlake.plans import analytics, exploration, layers, quality, streams
+from reviewlake.plans import analytics, exploration, history, layers, products, quality, streams
 
-MODULES = [exploration, layers, quality, analytics, streams]
+MODULES = [exploration, layers, history, quality, analytics, products, streams]
 
 
 def jobs() -> dict:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
+from reviewlake.plans.sqltext import whole_int
 from reviewlake.sources import tables, topic
-from reviewlake.streaming import jobs
+from reviewlake.streaming import alerts, jobs
 from reviewlake.streaming.upsert import serving_view
 from reviewlake.workspace import run_folder
 
@@ -135,6 +136,21 @@ def partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving_view(spark, f"{root}/serving", ["topic", "partition"], jobs.PARTITION_PROGRESS_COLUMNS)
 
 
+def live_ratings_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly ratings by state from the topic, unknown customers included, as a stream."""
+    root = run_folder(spark, "live_ratings_by_state")
+    jobs.live_ratings_by_state(_topic_stream(spark, tables_dir), _customers(spark, tables_dir), f"{root}/out",
+                               f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/out")
+
+
+def low_rating_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alert for each product that got three low ratings in a row, as a stream."""
+    root = run_folder(spark, "low_rating_alerts")
+    alerts.low_rating_alerts(_topic_stream(spark, tables_dir), f"{root}/out", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/out")
+
+
 def _parsed_topic_sql(event_time: str | None) -> str:
     from reviewlake.plans import sqltext as q
 
@@ -224,6 +240,16 @@ SELECT product_id, count(*)::BIGINT AS review_count, count(star_rating)::BIGINT
 FROM bronze_reviews WHERE verified_purchase = 'Y' AND product_id IS NOT NULL GROUP BY product_id
 """
 
+LIVE_RATINGS_BY_STATE_SQL = f"""
+WITH r AS (SELECT * FROM ({_parsed_topic_sql('"timestamp"')}) WHERE verified_purchase = 'Y')
+SELECT time_bucket(INTERVAL 1 HOUR, review_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, review_timestamp) + INTERVAL 1 HOUR AS window_end, 'US-' || state AS state_code,
+       count(*)::BIGINT AS review_count, count(star_rating)::BIGINT AS rating_count, avg(star_rating)::DOUBLE AS average_rating
+FROM r LEFT JOIN customer_file c ON r.customer_id = c.customer_id GROUP BY 1, 2, 3
+HAVING time_bucket(INTERVAL 1 HOUR, review_timestamp) + INTERVAL 1 HOUR
+       <= (SELECT max(review_timestamp) FROM r) - INTERVAL 10 SECOND
+"""
+
 PARTITION_PROGRESS_SQL = """
 SELECT topic, "partition", count(*)::BIGINT AS message_count, min("offset") AS min_offset,
        max("offset") AS max_offset, max("timestamp") AS max_timestamp,
@@ -237,6 +263,25 @@ WHERE value IS NOT NULL AND coalesce(string_split(decode(value), chr(9))[3], '')
 """
 
 
+# Runs by islands: a message that is not low starts a new one. Gaps without low ratings count none.
+LOW_RATING_ALERTS_SQL = f"""
+WITH p AS (SELECT string_split(decode(value), chr(9)) AS f, topic, "partition" AS part, "offset" AS pos, "timestamp" AS ts
+           FROM review_messages WHERE value IS NOT NULL),
+     m AS (SELECT f[3] AS review_id, f[4] AS product_id, {whole_int('f[8]')} AS rating, topic, part, pos, ts FROM p
+           WHERE ts <= (SELECT max("timestamp") FROM review_messages) - INTERVAL 10 SECOND),
+     k AS (SELECT *, sum((rating NOT IN (1, 2))::INT) OVER (PARTITION BY product_id ORDER BY ts, topic, part, pos) AS run
+           FROM m WHERE coalesce(review_id, '') <> '' AND coalesce(product_id, '') <> '' AND rating IS NOT NULL),
+     l AS (SELECT *, min(ts) OVER (PARTITION BY product_id, run) AS started_at,
+                  row_number() OVER (PARTITION BY product_id, run, review_id ORDER BY ts, topic, part, pos) AS copy
+           FROM k WHERE rating IN (1, 2)),
+     n AS (SELECT *, row_number() OVER w AS place, list(review_id) OVER w AS ids FROM l WHERE copy = 1
+           WINDOW w AS (PARTITION BY product_id, run ORDER BY ts, topic, part, pos
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT topic, part AS "partition", pos AS "offset", product_id, started_at, ts AS alerted_at, ids AS review_ids
+FROM n WHERE place = 3
+"""
+
+
 def gold_in_bounded_batches(
     spark: SparkSession, silver_folder: str, root: str, max_files_per_trigger: int = 1,
 ):

@@ -112,6 +112,51 @@ def category_counts_sliding(
     return run_available(out, checkpoint, path=out_path)
 
 
+def live_ratings_by_state(
+    envelopes: DataFrame, customers: DataFrame, out_path: str, checkpoint: str, length: str = "1 hour",
+    delay: str = "10 seconds",
+) -> StreamingQuery:
+    """Verified reviews and their average rating per state and window of producer time, appended once the
+    watermark passes the window's end.
+
+    Reviews of unknown customers, or of customers without a state, count in a group of their own (null code); a
+    customer listed twice counts twice. The customer table is static and joined without state; only the open
+    windows' sums are kept.
+    """
+    reviews = layers.verified(layers.parse_messages(envelopes, keep=["timestamp"]))
+    placed = reviews.withWatermark("timestamp", delay).select("timestamp", "customer_id", "star_rating").join(
+        customers.select("customer_id", "state"), "customer_id", "left")
+    code = F.concat(F.lit("US-"), F.col("state"))
+    agg = placed.groupBy(F.window("timestamp", length).alias("w"), code.alias("state_code")).agg(
+        F.count(F.lit(1)).alias("review_count"), F.count("star_rating").alias("rating_count"),
+        F.avg("star_rating").alias("average_rating"))
+    out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "state_code",
+                     "review_count", "rating_count", "average_rating")
+    return run_available(out, checkpoint, path=out_path)
+
+
+def landing_delays(
+    envelopes: DataFrame, landed: DataFrame, out_path: str, checkpoint: str, within: str = "1 hour",
+    delay: str = "10 seconds",
+) -> StreamingQuery:
+    """How long each message took to reach a layer, and which did not within the given time.
+
+    ``landed`` is a stream of the messages' positions (topic, partition, offset) with their ``landed_at``. Both
+    sides are kept only as long as a partner may still come: a message is reported without one when the watermarks
+    of both streams are past its time to land.
+    """
+    sent = envelopes.withWatermark("timestamp", delay).select("topic", "partition", "offset", "timestamp")
+    came = landed.withWatermark("landed_at", delay).select(
+        F.col("topic").alias("to_topic"), F.col("partition").alias("to_partition"), F.col("offset").alias("to_offset"),
+        "landed_at")
+    same = F.expr(f"""topic = to_topic AND partition = to_partition AND offset = to_offset
+                      AND landed_at >= timestamp AND landed_at <= timestamp + INTERVAL {within}""")
+    took = (F.unix_micros("landed_at") - F.unix_micros("timestamp")) / 1e6
+    out = sent.join(came, same, "left_outer").select(
+        "topic", "partition", "offset", "timestamp", "landed_at", took.alias("delay_seconds"))
+    return run_available(out, checkpoint, path=out_path)
+
+
 # Merge sessions inside each partition before the shuffle: a pre-aggregation, so a key that
 # sends a large share of the messages reaches its task as a few partial sessions, not as rows.
 LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
