@@ -116,21 +116,20 @@ def gold_aggregate(silver: DataFrame, keys: list[str] | None = None) -> DataFram
     )
 
 
-def unit_facts(silver: DataFrame) -> DataFrame:
-    """Silver rows as one-row gold facts: each row is its own group, with its own measures.
+def customer_facts(bronze: DataFrame, customers: DataFrame, keys: list[str]) -> DataFrame:
+    """Gold's additive measures of silver per ``keys`` (review columns or customer attributes) and ingest time.
 
-    Gold's measures are additive, so any report that sums review counts, rating sums and
-    rating counts over gold groups gives the same answer over these rows, without first
-    shuffling silver into the seven-attribute groups.
+    Reviews are combined per customer before the join, so one who writes a large share of them brings a row per key
+    and ingest time, and the result has as many rows as there are groups. Reports that sum the measures give the same
+    answer over it as over the gold fact.
     """
-    rating = F.col("star_rating").cast("bigint")
-    return silver.select(
-        *schemas.GOLD_KEYS,
-        F.col("star_rating").cast("double").alias("average_star_rating"),
-        F.lit(1).cast("bigint").alias("review_count"),
-        rating.alias("rating_sum"),
-        F.when(rating.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("rating_count"),
-    )
+    attributes = [k for k in keys if k in schemas.CUSTOMER_ATTRIBUTES]
+    own = [k for k in keys if k not in attributes]
+    combined = verified(bronze).where(F.col("customer_id").isNotNull()).groupBy(
+        "customer_id", *own, "review_timestamp").agg(*gold_measures())
+    joined = combined.join(customers.select("customer_id", *attributes), "customer_id")
+    return joined.groupBy(*keys, "review_timestamp").agg(
+        *[F.sum(m).alias(m) for m in ("review_count", "rating_sum", "rating_count")])
 
 
 def finalized(silver: DataFrame, delay_seconds: int = 10, column: str = "review_timestamp") -> DataFrame:

@@ -12,24 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
+from reviewlake.operators.layers import verified
 
 
-def dim_customer(silver: DataFrame, dated: bool = False) -> DataFrame:
+def dim_customer(silver: DataFrame) -> DataFrame:
     """One row per customer: attributes of the latest review (greatest ingest time, then
-    review id; a customer listed twice keeps the greatest attribute tuple), and review count.
-
-    ``dated`` adds the latest review's ``review_timestamp`` and ``review_id``, by which later runs merge.
-    """
+    review id; a customer listed twice keeps the greatest attribute tuple), and review count."""
     latest = F.max(F.struct(
         "review_timestamp", "review_id", *schemas.CUSTOMER_ATTRIBUTES
     )).alias("_latest")
     agg = silver.groupBy("customer_id").agg(latest, F.count(F.lit(1)).alias("review_count"))
     return agg.select(
         "customer_id", *[F.col(f"_latest.{c}").alias(c) for c in schemas.CUSTOMER_ATTRIBUTES],
-        "review_count", *(["_latest.review_timestamp", "_latest.review_id"] if dated else []),
+        "review_count",
     )
 
 
+def customer_dimension(bronze: DataFrame, customers: DataFrame) -> DataFrame:
+    """``dim_customer`` of silver with dates, from its two sources: reviews and listings are each combined per
+    customer before they meet, so no task holds all reviews of a busy customer.
+    """
+    latest = F.max(F.struct("review_timestamp", "review_id")).alias("_latest")
+    reviews = verified(bronze).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        latest, F.count(F.lit(1)).alias("_reviews"))
+    people = customers.groupBy("customer_id").agg(
+        F.max(F.struct(*schemas.CUSTOMER_ATTRIBUTES)).alias("_record"), F.count(F.lit(1)).alias("_listed"))
+    return reviews.join(people, "customer_id").select(
+        "customer_id", *[F.col(f"_record.{c}").alias(c) for c in schemas.CUSTOMER_ATTRIBUTES],
+        (F.col("_reviews") * F.col("_listed")).alias("review_count"), "_latest.review_timestamp", "_latest.review_id")
+
+
 def dim_product(silver: DataFrame) -> DataFrame:
     """One row per product: parent, latest title as written, category, and review count."""
     latest = F.max(F.struct(

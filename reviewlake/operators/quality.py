@@ -105,8 +105,11 @@ def first_ingestion(bronze: DataFrame) -> DataFrame:
 
 
 def orphans(bronze: DataFrame, customers: DataFrame) -> DataFrame:
-    """Verified reviews with no customer record; a NULL customer id is always an orphan."""
-    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    """Verified reviews with no customer record; a NULL customer id is always an orphan.
+
+    The customers are joined as they are: Spark can then split the partition of a customer with many reviews.
+    """
+    known = customers.select("customer_id").where(F.col("customer_id").isNotNull())
     return (verified(bronze).join(known, "customer_id", "left_anti")
             .select("review_id", "customer_id", "review_timestamp"))
 
@@ -209,20 +212,23 @@ def redelivered(envelopes: DataFrame, sep: str = "\t") -> DataFrame:
 def layer_counts(envelopes: DataFrame, bronze: DataFrame, customers: DataFrame) -> DataFrame:
     """One row of counts from messages to silver.
 
-    One pass over bronze: each review is joined to the number of customer rows with its id
-    (one row per id, so the join multiplies nothing), which gives the verified rows, the silver
-    rows they become and the verified rows that find no customer.
+    One pass over bronze: reviews are counted per customer, then joined to the number of customer
+    rows with the id, which gives the verified rows, the silver rows they become and the verified
+    rows that find no customer.
     """
     matches = (customers.where(F.col("customer_id").isNotNull())
                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_m")))
-    flagged = bronze.select("customer_id", (F.col("verified_purchase") == F.lit("Y")).alias("_v"))
-    joined = flagged.join(matches, "customer_id", "left")
-    is_verified = F.coalesce(F.col("_v"), F.lit(False))
+    reviews = bronze.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("verified_purchase") == F.lit("Y")).alias("_v"))
+    joined = reviews.join(matches, "customer_id", "left")
+
+    def total(count: Column) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0)).cast("bigint")
+
     per_layer = joined.agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count(F.when(is_verified, F.lit(1))).alias("verified_rows"),
-        F.coalesce(F.sum(F.when(is_verified, F.col("_m"))), F.lit(0)).cast("bigint").alias("silver_rows"),
-        F.count(F.when(is_verified & F.col("_m").isNull(), F.lit(1))).alias("dropped_unknown"),
+        total(F.col("_n")).alias("bronze_rows"), total(F.col("_v")).alias("verified_rows"),
+        total(F.col("_v") * F.col("_m")).alias("silver_rows"),
+        total(F.when(F.col("_m").isNull(), F.col("_v"))).alias("dropped_unknown"),
     )
     messages = envelopes.select(F.count(F.lit(1))).scalar()
     return per_layer.select(messages.alias("messages"), "bronze_rows", "verified_rows",

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from reviewlake import schemas
 from reviewlake.operators import history, marts
 from reviewlake.plans import sqltext as q
-from reviewlake.plans.layers import silver_rows
+from reviewlake.plans.layers import stored_silver
 from reviewlake.sources import files, tables
-from reviewlake.workspace import ensure_checkpoint_dir, run_folder
+from reviewlake.workspace import run_folder
 
 
 def unified_review_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -47,9 +47,8 @@ def dim_product_history(spark: SparkSession, tables_dir: str, root: str | None =
     """Write every version of each product's attributes with its validity, and the review fact with the version
     each row met; returns the versions."""
     root = root or run_folder(spark, "dim_product_history")
-    ensure_checkpoint_dir(spark)
-    silver = silver_rows(spark, tables_dir).select(
-        *marts.FACT_KEYS, "star_rating", "helpful_votes", "review_id", *history.STATE).checkpoint()
+    silver = stored_silver(spark, tables_dir, [
+        *marts.FACT_KEYS, "star_rating", "helpful_votes", "review_id", *history.STATE])
     states = history.product_states(silver).checkpoint()
     files.write_table(history.product_versions(states), f"{root}/dim_product_history")
     # Versions are made of the very times at which reviews came in, so facts find theirs by equality.

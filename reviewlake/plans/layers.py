@@ -8,7 +8,7 @@ from reviewlake import schemas
 from reviewlake.operators import layers, marts
 from reviewlake.plans import sqltext as q
 from reviewlake.sources import catalog, files, tables, topic
-from reviewlake.workspace import run_folder
+from reviewlake.workspace import ensure_checkpoint_dir, run_folder
 
 
 def _bronze(spark: SparkSession, d: str) -> DataFrame:
@@ -29,10 +29,22 @@ def finalized_gold(spark: SparkSession, d: str) -> DataFrame:
     return layers.gold_aggregate(layers.finalized(silver_rows(spark, d)))
 
 
-def finalized_facts(spark: SparkSession, d: str) -> DataFrame:
-    """Finalized silver rows as one-row facts, the input of the BI reports when the gold table
-    is not at hand: reports over them equal reports over the gold fact, one shuffle sooner."""
-    return layers.unit_facts(layers.finalized(silver_rows(spark, d)))
+def finalized_facts(spark: SparkSession, d: str, keys: list[str]) -> DataFrame:
+    """Finalized reviews with additive measures per ``keys`` and ingest time, the input of the BI reports when the
+    gold table is not at hand. They are written once, then read for the latest ingest time and for the report."""
+    ensure_checkpoint_dir(spark)
+    return layers.finalized(layers.customer_facts(_bronze(spark, d), _customers(spark, d), keys).checkpoint())
+
+
+def stored_silver(spark: SparkSession, d: str, columns: list[str]) -> DataFrame:
+    """Some columns of silver, joined and written once for a job that reads them several times."""
+    ensure_checkpoint_dir(spark)
+    return silver_rows(spark, d).select(*columns).checkpoint()
+
+
+#: What the star schema's fact and dimensions are made of.
+STAR_COLUMNS = [*marts.FACT_KEYS, "review_id", "star_rating", "helpful_votes", "product_title", "product_parent",
+                "product_category", *schemas.CUSTOMER_ATTRIBUTES]
 
 
 def bronze_reviews_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +103,7 @@ def dim_customer(spark: SparkSession, tables_dir: str, root: str | None = None)
     from reviewlake.plans.maintain import maintain_dimension
 
     root = root or run_folder(spark, "dim_customer")
-    updates = marts.dim_customer(silver_rows(spark, tables_dir), dated=True)
+    updates = marts.customer_dimension(_bronze(spark, tables_dir), _customers(spark, tables_dir))
     merged = maintain_dimension(spark, updates, root, key="customer_id", order=["review_timestamp", "review_id"])
     return merged.drop("review_timestamp", "review_id")
 
@@ -138,7 +150,7 @@ FROM ({q.SILVER_ROWS_SQL}) WHERE purchase_date IS NOT NULL
 def fact_review_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the star schema: the fact and its three dimensions, written side by side as tables
     joinable on customer_id, product_id and purchase_date; returns the fact."""
-    silver = silver_rows(spark, tables_dir)
+    silver = stored_silver(spark, tables_dir, STAR_COLUMNS)
     root = run_folder(spark, "star_schema")
     for name, df in [
         ("dim_customer", marts.dim_customer(silver)), ("dim_product", marts.dim_product(silver)),
@@ -150,7 +162,7 @@ def fact_review_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_joined_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The review fact joined to its customer, product and date dimensions."""
-    silver = silver_rows(spark, tables_dir)
+    silver = stored_silver(spark, tables_dir, STAR_COLUMNS)
     return marts.star_join(marts.fact_review(silver), marts.dim_customer(silver),
                            marts.dim_product(silver), marts.dim_date(silver))
 
@@ -176,7 +188,7 @@ GROUP BY city, state, review_timestamp, date_of_birth, gender, helpful_votes, pu
 
 def report_reviews_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bar-chart data: finalized reviews per purchase year."""
-    return marts.reviews_by_year(finalized_facts(spark, tables_dir))
+    return marts.reviews_by_year(finalized_facts(spark, tables_dir, ["purchase_date"]))
 
 
 REVIEWS_BY_YEAR_SQL = f"""
@@ -187,7 +199,7 @@ FROM ({q.FINALIZED_SILVER_SQL}) GROUP BY 1
 
 def report_reviews_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pie-chart data: finalized reviews per gender and their share."""
-    return marts.reviews_by_gender(finalized_facts(spark, tables_dir))
+    return marts.reviews_by_gender(finalized_facts(spark, tables_dir, ["gender"]))
 
 
 REVIEWS_BY_GENDER_SQL = f"""
@@ -199,7 +211,7 @@ FROM ({q.FINALIZED_SILVER_SQL}) GROUP BY gender
 
 def report_rating_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map data: average rating of finalized reviews per state, coded US- plus the state."""
-    return marts.rating_by_state(finalized_facts(spark, tables_dir))
+    return marts.rating_by_state(finalized_facts(spark, tables_dir, ["state"]))
 
 
 RATING_BY_STATE_SQL = f"""
@@ -211,7 +223,7 @@ FROM ({q.FINALIZED_SILVER_SQL}) GROUP BY state
 
 def validate_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconcile gold with silver: finalized silver rows against gold's total review count."""
-    fin = layers.finalized(silver_rows(spark, tables_dir))
+    fin = layers.finalized(stored_silver(spark, tables_dir, [*schemas.GOLD_KEYS, "star_rating"]))
     return marts.reconcile_gold(fin, layers.gold_aggregate(fin))
 
 
