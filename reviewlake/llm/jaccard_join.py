@@ -18,6 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +30,24 @@ from reviewlake.llm.storage import released, stored
 COMMON = 100_000
 #: Up to so many pairs travel to all tasks (16 bytes each); more are joined by a shuffle.
 FEW = 1_000_000
+#: Bytes of text whose sets a task holds at once; a single text may be longer.
+PART = 1 << 22
 _NONE = np.zeros(0, np.uint64)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Record batches cut into runs of rows with about ``PART`` bytes of text in their last column."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // PART)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most repeated shingles, at most ``COMMON``, sorted by hash, and their places from rare to common."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = [np.unique(s) for _, s in shingles(batch.column(0).to_pylist(), words)]
             if sets:
                 found, times = np.unique(np.concatenate(sets), return_counts=True)
@@ -74,7 +85,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     common, places = _common_shingles(docs, words)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             rows = len(batch)
             n, last = np.zeros(rows, np.int64), np.zeros(rows, np.int64)
             node, group = np.zeros(rows, np.uint64), np.zeros(rows, np.uint64)
@@ -105,7 +116,7 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
     """(node, shingles) of every text that has words."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             found = [np.unique(s) for _, s in shingles(batch.column(0).to_pylist(), words)]
             yield pa.record_batch(
                 [pa.array([_name(s) for s in found], pa.uint64()).view(pa.int64()), _lists(found)],
@@ -136,13 +147,13 @@ def _worth(a: Column, b: Column, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar. Only sets in a pair are made, and moved to their pairs."""
+    """The pairs (a, b) whose whole sets are similar. Only sets in a pair are made and moved."""
     sets = sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
     pairs = F.broadcast(pairs) if pairs.count() <= FEW else pairs
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs, "b")
+    # The first set of a pair travels to the second. Where very many go to one centre, Spark splits its partition.
+    going = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
     both = F.size(F.array_intersect("x", "y"))
-    found = stored(left.join(right, ["a", "b"]).where(
+    found = stored(going.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").where(
         both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b"), "jaccard-links")
     released(sets)
     return found
