@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that go on, with their columns as they
 were; its result is written before the next stage reads it. The last stage returns the mix itself.
+
+Documents with null or empty texts pass every stage; the mix draws them at their source's rate.
+Repeated rows are judged alike. Where documents are near copies, the smallest doc_id stays; rows without one stay,
+too. Empty tables give empty tables.
 """
 
 from __future__ import annotations
@@ -14,10 +18,20 @@ from reviewlake.llm.storage import stored
 from reviewlake.sources.tables import load
 
 
+def _beside(docs: DataFrame, *used: str) -> DataFrame:
+    """The text and the columns that a stage reads, and all others in ``row``, where no result can replace them."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"), *used, "text")
+
+
+def _as_before(df: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from what ``_beside`` made of them."""
+    return df.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scored = toxicity.toxicity_scores(docs, jobs.toxicity_model(spark, tables_dir))
-    return scored.where(F.col("toxicity") < jobs.TOXIC).select(*docs.columns)
+    scored = toxicity.toxicity_scores(_beside(docs), jobs.toxicity_model(spark, tables_dir))
+    return _as_before(scored.where(F.col("toxicity") < jobs.TOXIC), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +51,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mix: documents as often as their source's target asks for."""
-    return mixing.repeat_rows(mixing.mix_sources(docs), docs.columns)
+    plain = _beside(docs, "doc_id", "source")
+    return _as_before(mixing.repeat_rows(mixing.mix_sources(plain), plain.columns), docs)
 
 
 STAGES = [

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.components import components
 from reviewlake.llm.hashing import mix, shingles
-from reviewlake.llm.storage import released, stored
+from reviewlake.llm.storage import released, small_batches, stored
 
 #: Shingles whose frequency steers the order. It affects the cost, never the result.
 COMMON = 100_000
@@ -224,6 +224,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFr
     table gives an empty result. Other columns are ignored. Sets and shingles are told apart by 64-bit
     hashes.
     """
+    with small_batches(docs.sparkSession):
+        return _grouped(docs, words, percent)
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     profiles = stored(_profiles(docs, words, percent), "jaccard-profiles")
     rows = stored(profiles.select("doc_id", "n", "node", "grp", "last"), "jaccard-rows")
     nodes = stored(rows.where("n > 0").groupBy("node", "n", "grp", "last").agg(F.min("doc_id").alias("first_id")),
@@ -272,4 +277,4 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     copies = stored(similar_groups(docs.select("doc_id", "text"), words, percent)
                     .where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "jaccard-removed")
     removed = (F.broadcast(copies) if copies.count() <= FEW else copies).withColumnRenamed("doc_id", "removed_id")
-    return docs.join(removed, F.col("doc_id") == F.col("removed_id"), "left_anti")
+    return docs.join(removed, docs["doc_id"] == removed["removed_id"], "left_anti")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.workspace import run_folder
@@ -30,6 +33,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return table
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 2000) -> Iterator[None]:
+    """Python tasks that run meanwhile get so many rows at a time, which bounds what texts take on both sides."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def released(*tables: DataFrame) -> None:
     """Delete the files of tables that ``stored`` wrote, once nothing reads them any more."""
     for table in tables:
