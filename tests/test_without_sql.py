@@ -265,6 +265,19 @@ def test_near_copies_are_connected_as_by_brute_force(spark):
     assert groups((p.review_id_a, p.review_id_b) for p in found) == groups(true)
 
 
+def test_near_duplicates_send_no_large_table_to_every_task(spark):
+    from reviewlake.operators.textual import near_duplicates
+
+    # Made-up bodies, all different.
+    bodies = spark.range(20_000).selectExpr(
+        "CAST(id AS STRING) AS review_id", "concat_ws(' ', id, hash(id), hash(-id), id + 1) AS review_body")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "16m")
+    try:
+        assert near_duplicates(bodies).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_rating_model_learns_from_text(spark):
     from reviewlake.operators.models import rating_from_text
 
