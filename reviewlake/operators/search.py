@@ -27,11 +27,17 @@ def searchable(bronze: DataFrame) -> DataFrame:
 def postings(texts: DataFrame) -> DataFrame:
     """Per word and review how often the review has the word, and how many words it has, in order of the words.
 
-    A common word's rows are spread over files by review id.
+    A common word's rows are spread over files by review id. Words are counted within their review's row, where
+    equal ones are side by side once sorted, so no task holds a table of all words it meets.
     """
-    found = texts.select("review_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-    counts = found.groupBy("word", "review_id", "length").agg(F.count(F.lit(1)).alias("times"))
-    return counts.orderBy("word", "review_id")
+    ordered = texts.select("review_id", F.size("words").alias("length"), F.sort_array("words").alias("words"))
+    first = F.transform("words", lambda word, at: F.when((at == 0) | (F.get("words", at - 1) != word), at))
+    runs = ordered.select("*", F.array_compact(first).alias("starts"))
+    found = F.transform("starts", lambda start, place: F.struct(
+        F.get("words", start).alias("word"),
+        (F.coalesce(F.get("starts", place + 1), "length") - start).cast("long").alias("times")))
+    counts = runs.select("review_id", "length", F.explode(found).alias("found"))
+    return counts.select("found.word", "review_id", "length", "found.times").orderBy("word", "review_id")
 
 
 def totals(texts: DataFrame) -> DataFrame:
@@ -49,7 +55,8 @@ def search(index: DataFrame, sums: DataFrame, queries: list[str], k: int = 10) -
     asked = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string").select(
         "query", F.explode(F.array_distinct(words("query"))).alias("word"))
     wanted = sorted({r.word for r in asked.select("word").collect()})  # the queries' own words
-    hits = index.where(F.col("word").isin(wanted))
+    # All words of a review meet in one task; tables of reviews made before that would only take memory.
+    hits = index.where(F.col("word").isin(wanted)).repartition("review_id")
     spread = hits.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     reviews, mean = sums.select("reviews").scalar(), sums.select(F.col("all_words") / F.col("reviews")).scalar()
     rarity = F.log(1 + (reviews - F.col("n") + 0.5) / (F.col("n") + 0.5))

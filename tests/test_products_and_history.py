@@ -164,6 +164,14 @@ def test_search_finds_rare_words_first(spark):
         ("REFUND game", 1, "R8"), ("REFUND game", 2, "R0"), ("REFUND game", 3, "R1")]
 
 
+def test_words_are_counted_within_their_review(spark, capsys):
+    texts = spark.createDataFrame([("R1", ["b", "a", "b"]), ("R2", ["b"]), ("R3", [])], "review_id string, words array<string>")
+    got = search.postings(texts)
+    assert [tuple(r) for r in got.collect()] == [("a", "R1", 3, 1), ("b", "R1", 3, 2), ("b", "R2", 1, 1)]
+    got.explain()
+    assert "Aggregate" not in capsys.readouterr().out  # a task's table of words would grow with the input
+
+
 def topic_in_two_arrivals(spark, tables_dir, scratch):
     """The topic by time in two folders: the earlier half is there at once, the other after ``arrive``."""
     messages = tables.load(spark, tables_dir, tables.REVIEW_MESSAGES)
