@@ -86,3 +86,11 @@ def test_language_model_knows_words_outside_the_sample(spark, monkeypatch):
     for w in words:
         own = math.log(counts[names[w - 260]] / in_class[kind[w]])
         assert share[kind[256 + (w - 260) // 500], w] == pytest.approx(own, abs=0.3)
+
+
+def test_language_model_learns_from_every_text(spark):
+    # Made-up texts: two words take turns, which only the network can tell, and its first fit is left out.
+    ranks = {bytes([b]): b for b in range(256)} | {b" x": 256, b" y": 257}
+    docs = documents(spark, ["x y " * 200] * 3000).repartition(3, "doc_id")
+    test = language_model.score_texts(docs.limit(1), docs, ranks, sample=0).first()
+    assert test.score > 0.5 * 400 * math.log10(0.5)
