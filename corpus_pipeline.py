@@ -1,7 +1,7 @@
 """A training corpus from raw documents, stage by stage.
 
-Each stage takes (spark, docs, tables_dir) and returns the documents that go on, with their columns as they
-were; its result is written before the next stage reads it. The last stage returns the mix itself.
+Each stage takes (spark, docs, tables_dir), writes the documents that go on, with their columns as they were, and
+returns the table that reads them. The last stage returns the mix itself.
 
 Documents with null or empty texts pass every stage; the mix draws them at their source's rate.
 Repeated rows are judged alike. Where documents are near copies, the smallest doc_id stays; rows without one stay,
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import decontamination, jaccard_join, jobs, mixing, personal_data, toxicity
-from reviewlake.llm.storage import stored
+from reviewlake.llm.storage import small_batches, stored
 from reviewlake.sources.tables import load
 
 
@@ -28,31 +28,37 @@ def _as_before(df: DataFrame, docs: DataFrame) -> DataFrame:
     return df.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
+def _written(docs: DataFrame, stage: str) -> DataFrame:
+    """``docs`` written while Python tasks get few texts at a time, which bounds the memory of every stage."""
+    with small_batches(docs.sparkSession):
+        return stored(docs, f"pipeline-{stage}")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     scored = toxicity.toxicity_scores(_beside(docs), jobs.toxicity_model(spark, tables_dir))
-    return _as_before(scored.where(F.col("toxicity") < jobs.TOXIC), docs)
+    return _written(_as_before(scored.where(F.col("toxicity") < jobs.TOXIC), docs), "toxicity")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id."""
-    return jaccard_join.one_of_each_group(docs)
+    return _written(jaccard_join.one_of_each_group(docs), "near-copies")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of test items."""
-    return decontamination.without_leaks(docs, load(spark, tables_dir, "benchmark"))
+    return _written(decontamination.without_leaks(docs, load(spark, tables_dir, "benchmark")), "decontamination")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    return personal_data.masked(docs)
+    return _written(personal_data.masked(docs), "personal-data")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mix: documents as often as their source's target asks for."""
     plain = _beside(docs, "doc_id", "source")
-    return _as_before(mixing.repeat_rows(mixing.mix_sources(plain), plain.columns), docs)
+    return _written(_as_before(mixing.repeat_rows(mixing.mix_sources(plain), plain.columns), docs), "source-mix")
 
 
 STAGES = [
@@ -67,6 +73,6 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = load(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), "pipeline-" + name.replace(" ", "-"))
+    for _, stage in STAGES:
+        docs = stage(spark, docs, tables_dir)
     return docs

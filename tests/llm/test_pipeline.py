@@ -37,3 +37,17 @@ def test_stages_keep_clean_documents_and_all_columns(spark, tables):
     assert kept["personal data"][count - 1] == "mail <email> now"
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert len(kept["source mix"]) > count / 2 and all(texts[k] == t for k, t in kept["source mix"].items())
+
+
+def test_stages_give_python_tasks_few_texts_at_a_time(spark, tables, monkeypatch):
+    folder, _ = tables
+    docs, sizes = spark.read.parquet(f"{folder}/documents.parquet"), []
+
+    def stored(df, job, write=pipeline.stored):
+        sizes.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return write(df, job)
+
+    monkeypatch.setattr(pipeline, "stored", stored)
+    for stage in (pipeline.drop_benchmark_leaks, pipeline.mask_personal_data):
+        stage(spark, docs, folder)
+    assert len(sizes) == 2 and max(sizes) <= 2000
