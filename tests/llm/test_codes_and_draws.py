@@ -36,6 +36,13 @@ def test_subword_codes_equal_the_library(spark, vocabulary):
     assert subword_codes.decode_ids(subword_codes.encode_texts(docs.limit(0), vocabulary), vocabulary).count() == 0
 
 
+def test_tasks_share_the_words_they_know(vocabulary):
+    first = subword_codes.encoder(vocabulary)
+    ids = first("some words").tolist()
+    assert subword_codes.encoder(vocabulary) is first and b"words" in first.known
+    assert first("some words").tolist() == ids
+
+
 def test_decoding_passes_over_unknown_ids(spark, vocabulary):
     rows = spark.createDataFrame([([320, 99_999, -4, None, 320],), (None,), ([],)], "ids array<int>")
     rows = rows.selectExpr("1 AS doc_id", "ids")
