@@ -1,8 +1,11 @@
 """The stages of the corpus pipeline on a few made-up documents."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline as pipeline
+from reviewlake.workspace import checkpoint_root
 from tests.llm.rows import odd_texts, prose
 
 @pytest.fixture(scope="module")
@@ -51,3 +54,18 @@ def test_stages_give_python_tasks_few_texts_at_a_time(spark, tables, monkeypatch
     for stage in (pipeline.drop_benchmark_leaks, pipeline.mask_personal_data):
         stage(spark, docs, folder)
     assert len(sizes) == 2 and max(sizes) <= 2000
+
+
+def test_no_copies_of_all_texts_are_left(spark, tables, monkeypatch):
+    folder, count = tables
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def copies():
+        return set(root.glob("reviewlake/pipeline-*/*"))
+
+    before = copies()
+    assert pipeline.mix_sources(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).count() > count / 2
+    assert copies() == before
+    monkeypatch.setattr(pipeline, "STAGES", [s for s in pipeline.STAGES if s[0] in ("benchmark decontamination", "source mix")])
+    assert pipeline.run(spark, folder).count() > count / 2
+    assert copies() == before
