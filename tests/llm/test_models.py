@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+import tiktoken
 
 from reviewlake.llm import attention, language_model, quality, toxicity
+from reviewlake.llm.hashing import runs
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -94,3 +97,44 @@ def test_language_model_learns_from_every_text(spark):
     docs = documents(spark, ["x y " * 200] * 3000).repartition(3, "doc_id")
     test = language_model.score_texts(docs.limit(1), docs, ranks, sample=0).first()
     assert test.score > 0.5 * 400 * math.log10(0.5)
+
+
+def test_subwords_are_those_of_each_word_and_come_from_one_call():
+    ranks = {bytes([b]): b for b in range(256)} | {b" k": 256, b"lo": 257, b"re": 258, b"xx": 259, b"xxxx": 260}
+    plain = tiktoken.Encoding("plain", pat_str=r"[\s\S]{1,200}", mergeable_ranks=ranks, special_tokens={})
+    # Made-up texts, some with broken characters, words longer than a piece, and spaces that part no words.
+    texts = [prose(60, 1), None, "", "\ud800lo re\ud800 \udfff", "x" * 1003 + " kre\tkre", "é" * 401 + "\n日本 a\x85b　c\x1cd"]
+    subwords, calls = language_model.Subwords(ranks), []
+    encode = subwords.encode
+    subwords.encode = lambda text: calls.append(text) or encode(text)
+    for _ in range(2):  # the second time, all words are known
+        for run in runs(texts):
+            found = language_model._sequences(run, subwords)[0]
+            for text, ids in zip(texts, found, strict=True):
+                words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode("utf-8", "surrogatepass").lower())
+                assert ids.tolist() == [i for w in words for i in plain.encode_ordinary(" " + w.decode("utf-8", "replace"))]
+    assert len(calls) == 1
+
+
+def test_attention_gradients_follow_the_loss():
+    r, end, none = np.random.default_rng(3), 40, 41
+    texts = [r.integers(0, end, size) for size in (5, 70, 2000, 0, 130)]
+    counts = np.bincount(np.concatenate(texts), minlength=none).astype(float)
+    kind = attention.classes(r.normal(0, 1, (none, 8)), counts)
+    model = attention.train(texts, counts, kind, np.zeros((attention.CLASSES, none)), end, steps=20)
+    model.share[:] = 0
+    inputs, targets = attention.blocks(texts, end, none)
+    kinds = np.where(targets == none, -1, kind[targets])
+    found, tokens = attention._gradients(model.weights, inputs, kinds, none)
+
+    def loss(name, step):
+        w = dict(model.weights)
+        w[name] = w[name].copy()
+        w[name][tokens if name == "token" else ...] += step.astype(np.float32)
+        return -attention.log_shares(attention.Model(w, kind, model.share), inputs, targets, none).sum(
+            dtype=float) / np.count_nonzero(kinds >= 0)
+
+    for name, gradient in found.items():
+        steep = np.linalg.norm(gradient)
+        step = gradient * (0.02 / steep)
+        assert (loss(name, step) - loss(name, -step)) / 0.04 == pytest.approx(steep, rel=0.03), name
